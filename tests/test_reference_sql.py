@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedlens.plans import alert_jobs, etl_jobs, etl_sql, experiment_jobs, report_jobs
+from feedlens.plans import alert_jobs, etl_jobs, etl_sql, experiment_jobs, report_jobs, report_sql
 from tests.compare import assert_same
 
 CASES = {
@@ -18,6 +18,22 @@ CASES = {
     "daily_dimension_load": (etl_jobs.daily_dimension_load, etl_sql.DAILY_DIMENSION_LOAD_SQL),
     "cube_backfill": (etl_jobs.cube_backfill, etl_sql.CUBE_BACKFILL_SQL),
     "event_log_ingest": (etl_jobs.event_log_ingest, etl_sql.EVENT_LOG_INGEST_SQL),
+    "feed_daily_kpis": (report_jobs.feed_daily_kpis, report_sql.FEED_DAILY_KPIS_SQL),
+    "feed_daily_report": (report_jobs.feed_daily_report, report_sql.FEED_DAILY_KPIS_SQL),
+    "new_users": (report_jobs.new_users, report_sql.NEW_USERS_SQL),
+    "active_user_days": (report_jobs.active_user_days, report_sql.ACTIVE_USER_DAYS_SQL),
+    "day1_retention": (report_jobs.day1_retention, report_sql.DAY1_RETENTION_SQL),
+    "app_daily_kpis": (report_jobs.app_daily_kpis, report_sql.APP_DAILY_KPIS_SQL),
+    "app_daily_kpis_with_messenger": (report_jobs.app_daily_kpis_with_messenger, report_sql.APP_DAILY_KPIS_WITH_MESSENGER_SQL),
+    "top_posts": (report_jobs.top_posts, report_sql.TOP_POSTS_SQL),
+    "top_posts_daily": (report_jobs.top_posts_daily, report_sql.TOP_POSTS_DAILY_SQL),
+    "day_over_day": (report_jobs.day_over_day, report_sql.DAY_OVER_DAY_SQL),
+    "report_series": (report_jobs.report_series, report_sql.REPORT_SERIES_SQL),
+    "dau_change_by_dimension": (report_jobs.dau_change_by_dimension, report_sql.DAU_CHANGE_BY_DIMENSION_SQL),
+    "new_users_app_scope": (report_jobs.new_users_app_scope, report_sql.NEW_USERS_APP_SCOPE_SQL),
+    "new_users_by_source": (report_jobs.new_users_by_source, report_sql.NEW_USERS_BY_SOURCE_SQL),
+    "day1_retention_by_source": (report_jobs.day1_retention_by_source, report_sql.DAY1_RETENTION_BY_SOURCE_SQL),
+    "weekly_retention": (report_jobs.weekly_retention, report_sql.WEEKLY_RETENTION_SQL),
 }
 
 
