@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedlens.plans import alert_jobs, etl_jobs, etl_sql, experiment_jobs, report_jobs, report_sql
+from feedlens.plans import alert_jobs, alert_sql, etl_jobs, etl_sql, experiment_jobs, report_jobs, report_sql
 from tests.compare import assert_same
 
 CASES = {
@@ -34,6 +34,16 @@ CASES = {
     "new_users_by_source": (report_jobs.new_users_by_source, report_sql.NEW_USERS_BY_SOURCE_SQL),
     "day1_retention_by_source": (report_jobs.day1_retention_by_source, report_sql.DAY1_RETENTION_BY_SOURCE_SQL),
     "weekly_retention": (report_jobs.weekly_retention, report_sql.WEEKLY_RETENTION_SQL),
+    "feed_bucket_metrics": (alert_jobs.feed_bucket_metrics, alert_sql.FEED_BUCKET_METRICS_SQL),
+    "message_bucket_metrics": (alert_jobs.message_bucket_metrics, alert_sql.MESSAGE_BUCKET_METRICS_SQL),
+    "bucket_metrics": (alert_jobs.bucket_metrics, alert_sql.BUCKET_METRICS_SQL),
+    "bucket_metrics_filled": (alert_jobs.bucket_metrics_filled, alert_sql.BUCKET_METRICS_FILLED_SQL),
+    "sigma_band": (alert_jobs.sigma_band, alert_sql.SIGMA_BAND_SQL),
+    "iqr_band": (alert_jobs.iqr_band, alert_sql.IQR_BAND_SQL),
+    "consensus_alerts": (alert_jobs.consensus_alerts, alert_sql.CONSENSUS_ALERTS_SQL),
+    "alert_context": (alert_jobs.alert_context, alert_sql.ALERT_CONTEXT_SQL),
+    "alert_backtest": (alert_jobs.alert_backtest, alert_sql.ALERT_BACKTEST_SQL),
+    "alert_backtest_by_os": (alert_jobs.alert_backtest_by_os, alert_sql.ALERT_BACKTEST_BY_OS_SQL),
 }
 
 
