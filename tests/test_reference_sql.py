@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedlens.plans import alert_jobs, alert_sql, etl_jobs, etl_sql, experiment_jobs, report_jobs, report_sql
+from feedlens.plans import alert_jobs, alert_sql, etl_jobs, etl_sql, experiment_jobs, experiment_sql, report_jobs, report_sql
 from tests.compare import assert_same
 
 CASES = {
@@ -44,6 +44,12 @@ CASES = {
     "alert_context": (alert_jobs.alert_context, alert_sql.ALERT_CONTEXT_SQL),
     "alert_backtest": (alert_jobs.alert_backtest, alert_sql.ALERT_BACKTEST_SQL),
     "alert_backtest_by_os": (alert_jobs.alert_backtest_by_os, alert_sql.ALERT_BACKTEST_BY_OS_SQL),
+    "user_ctr": (experiment_jobs.user_ctr, experiment_sql.USER_CTR_SQL),
+    "group_sizes": (experiment_jobs.group_sizes, experiment_sql.GROUP_SIZES_SQL),
+    "global_ctr": (experiment_jobs.global_ctr, experiment_sql.GLOBAL_CTR_SQL),
+    "smoothed_ctr": (experiment_jobs.smoothed_ctr, experiment_sql.SMOOTHED_CTR_SQL),
+    "linearized_likes": (experiment_jobs.linearized_likes, experiment_sql.LINEARIZED_LIKES_SQL),
+    "ctr_histogram": (experiment_jobs.ctr_histogram, experiment_sql.CTR_HISTOGRAM_SQL),
 }
 
 
