@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.stats import normal_two_sided, student_t_two_sided
+from feedlens.session import shared_dir
 
 TEST_COLUMNS = ["control_n", "treatment_n", "statistic", "dof", "p_value"]
 
@@ -70,8 +71,11 @@ def mann_whitney(df: DataFrame, value: str, group: str, control, treatment, by:
     spark = df.sparkSession
     n_slices = slices or max(8, spark.sparkContext.defaultParallelism)
     # Range partitioning gives contiguous value ranges in partition order; the partition
-    # id is the slice number. Both uses below read the same (reused) exchange.
-    ranged = counts.repartitionByRange(n_slices, *by, "_v").withColumn("_slice", F.spark_partition_id())
+    # id is the slice number. Range bounds come from sampling, so the slices are written
+    # once (a reliable checkpoint in the shared folder) and both uses below read the same
+    # assignment, also after a lost executor.
+    shared_dir(spark)
+    ranged = counts.repartitionByRange(n_slices, *by, "_v").withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
     totals = ranged.groupBy(*by, "_slice").agg(F.sum("_c2").alias("_s2"))
     below_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_slice", F.coalesce(F.sum("_s2").over(below_slices), F.lit(0)).alias("_off"))
