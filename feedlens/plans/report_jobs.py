@@ -51,7 +51,7 @@ def feed_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF, outbox: s
     use_utc(spark)
     outbox = _outbox(spark, data_dir, outbox)
     charts = charts or run_dir(spark, "feed_charts")
-    kpis = feed_daily_kpis(spark, data_dir, as_of)
+    kpis = feed_daily_kpis(spark, data_dir, as_of).cache()
     sinks.write_outbox(_report_message(reports.feed_report_summary(kpis), "feed_report", as_of), outbox)
     reports.report_series("feed", kpis, reports.FEED_KPIS).write.mode("overwrite").parquet(charts)
     return kpis
@@ -164,13 +164,20 @@ def app_daily_report(
     top_posts_file = top_posts_file or run_dir(spark, "top_posts")
     charts = charts or run_dir(spark, "app_charts")
     report_day = as_date(as_of) - dt.timedelta(days=1)
-    changes = reports.day_over_day(_app_series(logs, as_of))
+    # The seven-day KPIs and retention feed three outputs; both are a few rows computed
+    # from full-history scans, so they are kept in memory for this job instead of
+    # recomputed per output (a lost block is recomputed deterministically).
+    kpis = reports.app_daily_kpis(logs.feed, logs.messages, as_of, 7).cache()
+    retention = _retention(logs, as_of).cache()
+    series = reports.to_series(kpis, ["dau", "views", "likes", "messages"]).unionByName(
+        reports.to_series(retention, ["new_users", "retention_rate"])
+    )
+    changes = reports.day_over_day(series).cache()
     sinks.export_csv(reports.top_posts(logs.feed, report_day, 50).select("post_id", "views", "likes"), top_posts_file)
     summary = reports.app_report_summary(changes).select(F.concat_ws(" ", "audience", "events").alias("text"))
     sinks.write_outbox(_report_message(summary, "app_report", as_of), outbox)
-    app = reports.report_series("app", reports.app_daily_kpis(logs.feed, logs.messages, as_of, 7), reports.APP_KPIS)
-    retention = reports.report_series("app", _retention(logs, as_of), ["new_users", "retention_rate"])
-    app.unionByName(retention).write.mode("overwrite").parquet(charts)
+    app = reports.report_series("app", kpis, reports.APP_KPIS)
+    app.unionByName(reports.report_series("app", retention, ["new_users", "retention_rate"])).write.mode("overwrite").parquet(charts)
     return changes.where(F.col("date") == F.lit(report_day.isoformat()).cast("date"))
 
 
