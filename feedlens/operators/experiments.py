@@ -31,6 +31,19 @@ def user_ctr(feed: DataFrame, start, end, groups: Sequence[int] | None = None) -
     )
 
 
+def group_daily_ctr(feed: DataFrame, start, end, groups: Sequence[int] | None = None) -> DataFrame:
+    """Per experiment group and UTC date: active users, likes, views and pooled CTR, the
+    daily series behind an experiment dashboard."""
+    rows = feed.where(in_days(start, end))
+    if groups is not None:
+        rows = rows.where(F.col("exp_group").isin(list(groups)))
+    return (
+        rows.groupBy(F.to_date("time").alias("date"), "exp_group")
+        .agg(F.count_distinct("user_id").alias("users"), likes(), views())
+        .withColumn("global_ctr", ratio("likes", "views"))
+    )
+
+
 def group_sizes(units: DataFrame) -> DataFrame:
     """Users per group and those with at least one view."""
     return units.groupBy("exp_group").agg(

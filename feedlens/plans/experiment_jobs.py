@@ -29,6 +29,11 @@ def global_ctr(spark: SparkSession, data_dir: str, dates=WEEK, groups=GROUPS) ->
     return experiments.global_ctr(_units(spark, data_dir, dates, groups))
 
 
+def experiment_daily_ctr(spark: SparkSession, data_dir: str, dates=WEEK, groups=GROUPS) -> DataFrame:
+    """Pooled CTR per group and day of the experiment week."""
+    return experiments.group_daily_ctr(Logs.load(spark, data_dir).feed, dates[0], dates[1], groups)
+
+
 def welch_ttest(spark: SparkSession, data_dir: str, control: int = 1, treatment: int = 2) -> DataFrame:
     units = _units(spark, data_dir, WEEK, (control, treatment))
     return significance.welch_ttest(units, "ctr", "exp_group", control, treatment).select(

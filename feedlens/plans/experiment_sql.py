@@ -41,3 +41,10 @@ SELECT s.exp_group, s.bin,
        CASE WHEN hi = lo THEN hi ELSE lo + s.bin * (hi - lo) / 50 END AS bin_high,
        CAST(coalesce(c.n, 0) AS BIGINT) AS users
 FROM spine s LEFT JOIN c ON c.exp_group = s.exp_group AND c.bin = s.bin"""
+
+EXPERIMENT_DAILY_CTR_SQL = f"""SELECT {D} AS date, exp_group, count(DISTINCT user_id) AS users,
+       CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes,
+       CAST(count(*) FILTER (WHERE action = 'view') AS BIGINT) AS views,
+       CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE action = 'like') / count(*) FILTER (WHERE action = 'view') END AS global_ctr
+FROM feed_actions WHERE {D} {WEEK} AND exp_group IN (0, 1, 2, 3) GROUP BY 1, 2"""

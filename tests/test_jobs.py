@@ -129,3 +129,21 @@ def test_sql_template(spark, sf001):
     out = report_jobs.sql_template_query(spark, sf001)
     assert set(out.columns) == {"date", "os", "users", "views", "likes", "messages"}
     assert out.count() > 0
+
+
+def test_approximate_counts_within_bounds(spark, sf001):
+    logs = Logs.load(spark, sf001)
+    from feedlens.operators import reports
+
+    exact = {r.period: r for r in anomaly.bucket_metrics(logs.feed, logs.messages).collect()}
+    approx = anomaly.bucket_metrics(logs.feed, logs.messages, approx=True).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[r.period]
+        for col in ("users_feed", "users_messages"):
+            a, x = getattr(r, col), getattr(e, col)
+            assert abs(a - x) <= (2 if x < 40 else 0.05 * x)
+        assert (r.views, r.likes, r.ctr, r.messages) == (e.views, e.likes, e.ctr, e.messages)
+    daily = {r.date: r.dau for r in reports.feed_daily_kpis(logs.feed, None, None).collect()}
+    for r in reports.feed_daily_kpis(logs.feed, None, None, approx=True).collect():
+        assert abs(r.dau - daily[r.date]) <= 0.05 * daily[r.date]

@@ -50,6 +50,7 @@ CASES = {
     "smoothed_ctr": (experiment_jobs.smoothed_ctr, experiment_sql.SMOOTHED_CTR_SQL),
     "linearized_likes": (experiment_jobs.linearized_likes, experiment_sql.LINEARIZED_LIKES_SQL),
     "ctr_histogram": (experiment_jobs.ctr_histogram, experiment_sql.CTR_HISTOGRAM_SQL),
+    "experiment_daily_ctr": (experiment_jobs.experiment_daily_ctr, experiment_sql.EXPERIMENT_DAILY_CTR_SQL),
 }
 
 
