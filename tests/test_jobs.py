@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import anomaly
