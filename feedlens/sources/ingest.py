@@ -1,10 +1,11 @@
 """Ingestion of the raw event logs: declared schemas, row checks, partitioned tables and a
 quarantine for rows that fail the checks.
 
-Valid rows (repeats included) land in ``<target>/feed`` and ``<target>/messages``,
-partitioned by UTC ``event_date``; bad rows land in ``<target>/quarantine/<log>`` with a
-``reason``. Writes replace only the dates present in the input, so a rerun over the same
-input leaves the tables unchanged.
+Each log is scanned once and written once, partitioned by ``status`` and UTC
+``event_date``: valid rows (repeats included) are ``<target>/<log>/status=valid``, a table
+partitioned by date, and bad rows are the quarantine ``<target>/<log>/status=quarantined``
+with a ``reason``. Writes replace only the (status, date) partitions present in the input,
+so a rerun over the same input leaves the tables unchanged.
 """
 
 from __future__ import annotations
@@ -55,14 +56,26 @@ def checked(df: DataFrame, reason: Column) -> DataFrame:
     return df.withColumn("event_date", F.to_date("time")).withColumn("reason", reason)
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+def ingest_log(df: DataFrame, reason: Column, target: str, log: str) -> None:
+    rows = checked(df, reason).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
+    )
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("status", "event_date")
+        .parquet(f"{target}/{log}")
+    )
 
 
-def ingest_log(df: DataFrame, reason: Column, target: str, log: str) -> None:
-    rows = checked(df, reason)
-    _write(rows.where(F.col("reason").isNull()).drop("reason"), f"{target}/{log}")
-    _write(rows.where(F.col("reason").isNotNull()), f"{target}/quarantine/{log}")
+def valid_rows(spark: SparkSession, target: str, log: str) -> DataFrame:
+    """The valid rows of one log, partitioned by ``event_date``."""
+    return spark.read.option("basePath", f"{target}/{log}").parquet(f"{target}/{log}/status=valid").drop("status", "reason")
+
+
+def quarantined_rows(spark: SparkSession, target: str, log: str) -> DataFrame:
+    """The rows of one log that failed a check, with the ``reason``."""
+    return spark.read.option("basePath", f"{target}/{log}").parquet(f"{target}/{log}/status=quarantined").drop("status")
 
 
 def ingest_logs(spark: SparkSession, feed_path: str, messages_path: str, target: str) -> None:
@@ -72,19 +85,11 @@ def ingest_logs(spark: SparkSession, feed_path: str, messages_path: str, target:
 
 def ingest_summary(spark: SparkSession, target: str) -> DataFrame:
     """Rows per (log, event_date, status) of the written tables."""
-    parts = []
-    for log in ("feed", "messages"):
-        for status, sub in (("valid", f"{target}/{log}"), ("quarantined", f"{target}/quarantine/{log}")):
-            try:
-                t = spark.read.parquet(sub)
-            except Exception:
-                continue
-            parts.append(
-                t.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows")).select(
-                    F.lit(log).alias("log"), F.col("event_date").cast("date"), F.lit(status).alias("status"), "rows"
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [
+        spark.read.parquet(f"{target}/{log}")
+        .groupBy(F.col("event_date").cast("date").alias("event_date"), "status")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(log).alias("log"), "event_date", "status", "rows")
+        for log in ("feed", "messages")
+    ]
+    return parts[0].unionByName(parts[1])

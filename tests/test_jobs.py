@@ -112,8 +112,13 @@ def test_ingest_rerun_and_counts(spark, odd):
     assert first == second
     total = duckdb.sql(f"select count(*) from '{odd}/feed_actions.parquet'").fetchall()[0][0]
     assert sum(r[3] for r in first if r[0] == "feed") == total
-    q = spark.read.parquet(f"{target}/quarantine/feed")
-    assert q.where("reason is null").count() == 0
+    from feedlens.sources import ingest
+
+    q = ingest.quarantined_rows(spark, target, "feed")
+    assert q.count() > 0 and q.where("reason is null").count() == 0
+    valid = ingest.valid_rows(spark, target, "feed")
+    assert valid.where("action not in ('view', 'like')").count() == 0
+    assert "event_date" in valid.columns
 
 
 def test_date_filters_reach_the_scan(spark, sf001):
