@@ -7,6 +7,7 @@ grows: a fuller map lets more rows through, and the join behind it stays exact.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +29,20 @@ def bitmap_of(keys: DataFrame, col: str, bits: int = BITS) -> bytes:
     return out.tobytes()
 
 
-def may_hold(bitmap: bytes, col: str) -> Column:
-    """Whether the set may hold the value of ``col``; never false for one that it holds."""
-    low = F.col(col).bitwiseAND(F.lit(8 * len(bitmap) - 1))
-    byte = F.conv(F.hex(F.substring(F.lit(bytearray(bitmap)), F.shiftright(low, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.expr("shiftleft(1, cast({} & 7 as int))".format(col)).bitwiseAND(byte) != 0
-
-
 def held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The same test on an array of unsigned 64-bit keys; ``bitmap`` as an array of bytes."""
     low = keys & np.uint64(8 * len(bitmap) - 1)
     return (bitmap[(low >> np.uint64(3)).astype(np.int64)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def may_hold(bitmap: bytes, col: str) -> Column:
+    """Whether the set may hold the value of ``col``; never false for one that it holds.
+
+    The map travels with the function, not inside the query plan. Null counts as 0.
+    """
+    table = np.frombuffer(bitmap, np.uint8)
+
+    def test(values: pd.Series) -> pd.Series:
+        return pd.Series(held(table, values.to_numpy().astype(np.uint64)))
+
+    return F.pandas_udf(test, "boolean")(F.coalesce(F.col(col), F.lit(0).cast("long")))

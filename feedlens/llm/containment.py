@@ -99,9 +99,9 @@ def benchmark_matches(
 
     ``benchmark`` has ``item_id`` and ``text``. An item of fewer than five words only matches a
     text of just those words; empty and null texts match nothing. Repeated items with one id
-    give one pair. A table without rows gives no pairs. Other columns are ignored.
+    give one pair. Rows without an id are not searched. A table without rows gives no pairs. Other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text IS NOT NULL")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").filter("item_id IS NOT NULL AND text IS NOT NULL")
     items = stored(items.mapInPandas(_item_keys, "item_id long, size_class int, key long, item array<long>"), "item-keys")
     classes = [r["size_class"] for r in items.select("size_class").distinct().collect()]
     bitmap = np.frombuffer(bitmap_of(items, "key"), np.uint8)
@@ -121,7 +121,7 @@ def benchmark_matches(
                     flush(n)
             yield pd.DataFrame(rows, columns=["doc_id", "keys", "shingles"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("text IS NOT NULL")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id IS NOT NULL AND text IS NOT NULL")
     windows = texts.mapInPandas(search, "doc_id long, keys array<long>, shingles array<long>")
     candidates = windows.select("doc_id", "shingles", F.explode("keys").alias("key")).join(items, "key")
     share = F.size(F.array_intersect("item", "shingles")) / F.size("item")

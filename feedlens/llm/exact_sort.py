@@ -80,10 +80,11 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns ``doc_id``, ``keep_id`` (smallest id of the group), ``group_size``, ``kept`` and
     ``text_sha256`` of the normalised text. Null and empty texts form one group. A repeated id
-    is a row of its own in the counts. Other columns of ``docs`` are ignored; an empty table
+    is a row of its own in the counts; rows without an id are left out. Other columns of ``docs`` are ignored; an empty table
     gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), normalised(text_col).alias("content"))
+    texts = texts.filter("doc_id IS NOT NULL")
     keyed = texts.select(
         "doc_id",
         F.encode("content", "UTF-8").alias("content"),

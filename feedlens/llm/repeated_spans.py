@@ -135,10 +135,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns ``doc_id``, ``start`` and ``end`` in bytes; spans of a document may overlap.
     Matches never reach over a document's end, and shorter or null texts have none. Rows that
-    share an id count as one place.
+    share an id count as one place; rows without an id are not searched.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    texts = texts.filter(F.octet_length("text") >= SPAN_BYTES)
+    texts = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= SPAN_BYTES))
     counts = texts.select("text").mapInPandas(_anchor_hashes, "anchor long").groupBy("anchor").agg(F.count("*").alias("n"))
     bitmap = np.frombuffer(bitmap_of(counts.filter("n > 1"), "anchor", ANCHOR_BITS), np.uint8)
     around = texts.mapInPandas(_surroundings(bitmap), "anchor long, doc_id long, start long, bytes binary")
@@ -159,7 +159,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Only texts that lose bytes travel to the join.
     some = may_hold(bitmap_of(spans, "doc_id"), "doc_id")
     cut = texts.filter(some).join(cuts, "doc_id", "left")
-    whole = texts.filter(~F.coalesce(some, F.lit(False))).withColumn("cuts", F.lit(None).cast(cut.schema["cuts"].dataType))
+    whole = texts.filter(~some).withColumn("cuts", F.lit(None).cast(cut.schema["cuts"].dataType))
 
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, cuts in batches:
