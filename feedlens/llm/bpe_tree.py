@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ WINDOW_CHARS = 48
 # (for "'re" and the like), so one common token could still belong to different splits.
 AGREEING_TOKENS = 8
 # Words whose tokens a worker remembers; the memory starts afresh when it is full.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 200_000
+# Short texts are encoded together, about this many characters at once.
+CHARS_AT_ONCE = 500_000
 
 
 class TreeEncoder:
@@ -82,6 +85,20 @@ class TreeEncoder:
                     return left[: len(left) - len(head) + first] + both[first : len(both) - last] + right[len(tail) - last :]
             width *= 2
 
+    def encode_each(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+        """Tokens of one text after the other; null counts as empty.
+
+        Only a group of short texts, or one long text, is held as words and tokens at a time.
+        """
+        group, chars = [], 0
+        for text in texts:
+            group.append(text or "")
+            chars += len(group[-1])
+            if chars >= CHARS_AT_ONCE:
+                yield from self.encode(group)
+                group, chars = [], 0
+        yield from self.encode(group)
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Tokens of whole texts, equal to those of the tokenizer itself without special tokens.
 
@@ -152,7 +169,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(encoder(tokenizer_path).encode([t or "" for t in texts]))
+            yield pd.Series([np.array(ids, np.int32) for ids in encoder(tokenizer_path).encode_each(texts)], dtype=object)
 
     return docs.withColumn(into, F.pandas_udf(run, "array<int>")(F.col(text_col)))
 
@@ -166,11 +183,15 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text", int
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             e = encoder(tokenizer_path)
-            yield pd.Series([None if t is None else e.decode(i) for t, i in zip(texts, e.encode([t or "" for t in texts]), strict=True)])
+            yield pd.Series([None if t is None else e.decode(i) for t, i in zip(texts, e.encode_each(texts), strict=True)], dtype=object)
 
     return docs.withColumn(into, F.pandas_udf(run, "string")(F.col(text_col)))
 
 
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def token_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the number of tokens and SHA-256 digests of its ids and its decoded text.
 
@@ -181,14 +202,8 @@ def token_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             e = encoder(tokenizer_path)
-            found = e.encode([t or "" for t in texts])
-            yield pd.DataFrame(
-                {
-                    "n_tokens": [len(i) for i in found],
-                    "ids_sha256": [hashlib.sha256(" ".join(map(e.decimals.__getitem__, i)).encode()).hexdigest() for i in found],
-                    "decoded_sha256": [hashlib.sha256(e.decode(i).encode()).hexdigest() for i in found],
-                }
-            )
+            rows = [(len(ids), _sha256(" ".join(map(e.decimals.__getitem__, ids))), _sha256(e.decode(ids))) for ids in e.encode_each(texts)]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     digests = F.pandas_udf(run, "n_tokens long, ids_sha256 string, decoded_sha256 string")
     return docs.select(F.col(id_col).alias("doc_id"), digests(F.col(text_col)).alias("d")).select("doc_id", "d.*")
