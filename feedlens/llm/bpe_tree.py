@@ -25,7 +25,7 @@ WINDOW_CHARS = 48
 # (for "'re" and the like), so one common token could still belong to different splits.
 AGREEING_TOKENS = 8
 # Words whose tokens a worker remembers; the memory starts afresh when it is full.
-MEMORY_WORDS = 200_000
+MEMORY_WORDS = 500_000
 # Short texts are encoded together, about this many characters at once.
 CHARS_AT_ONCE = 500_000
 
@@ -40,7 +40,7 @@ class TreeEncoder:
         self.leaf_chars = max(2, leaf_chars)
         self.window_chars = max(1, window_chars)
         self.memory_words = memory_words
-        self.known: dict[str, list[int]] = {"": []}
+        self.known: dict[str, tuple[int, ...]] = {"": ()}
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.decimals = [str(i) for i in range(size)]
@@ -51,18 +51,13 @@ class TreeEncoder:
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """Tokens of short texts. Words repeat, so each new word is encoded once for all pieces."""
         split = [p.replace("\n", " ").split(" ") for p in pieces]
-        found = [list(map(self.known.get, words)) for words in split]
-        new = list({w for words, ids in zip(split, found, strict=True) if None in ids for w, i in zip(words, ids, strict=True) if i is None})
+        new = list(set().union(*split).difference(self.known))
         if new:
-            made = {w: e.ids for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
-            if len(self.known) + len(new) > self.memory_words:
-                self.known = {"": []}
-            self.known |= made
-            found = [
-                [made[w] if i is None else i for w, i in zip(words, ids, strict=True)] if None in ids else ids
-                for words, ids in zip(split, found, strict=True)
-            ]
-        return [list(chain.from_iterable(ids)) for ids in found]
+            self.known |= zip(new, (tuple(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True)
+        out = [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        if len(self.known) > self.memory_words:
+            self.known = {"": ()}
+        return out
 
     def join(self, text: str, start: int, cut: int, end: int, left: list[int], right: list[int]) -> list[int]:
         """Tokens of ``text[start:end]`` from those of its parts before and after ``cut``."""
