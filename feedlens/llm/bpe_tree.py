@@ -25,9 +25,11 @@ WINDOW_CHARS = 48
 # (for "'re" and the like), so one common token could still belong to different splits.
 AGREEING_TOKENS = 8
 # Words whose tokens a worker remembers; the memory starts afresh when it is full.
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 200_000
 # Short texts are encoded together, about this many characters at once.
 CHARS_AT_ONCE = 500_000
+# A control character that stands between words encoded together.
+MARK = "\x01"
 
 
 class TreeEncoder:
@@ -41,6 +43,8 @@ class TreeEncoder:
         self.window_chars = max(1, window_chars)
         self.memory_words = memory_words
         self.known: dict[str, tuple[int, ...]] = {"": ()}
+        mark = self.tokenizer.encode(f"a {MARK} a", add_special_tokens=False).ids
+        self.mark_token = mark[1] if len(mark) == 3 and mark[0] == mark[2] != mark[1] else None
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.decimals = [str(i) for i in range(size)]
@@ -53,12 +57,23 @@ class TreeEncoder:
         split = [p.replace("\n", " ").split(" ") for p in pieces]
         new = list(set().union(*split).difference(self.known))
         if new:
-            self.known |= zip(new, (tuple(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True)
+            self.known |= zip(new, self._word_tokens(new), strict=True)
         out = [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
         if len(self.known) > self.memory_words:
             self.known = {"": ()}
         return out
 
+    def _word_tokens(self, words: list[str]) -> list[tuple[int, ...]]:
+        """Tokens of each word. One text of all words, parted by a mark that none holds, costs half
+        as much as a text for each; words that hold the mark are encoded one by one."""
+        if self.mark_token is not None:
+            joined = f" {MARK} ".join(words)
+            if joined.count(MARK) == len(words) - 1:
+                ids = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+                ends = [*np.flatnonzero(np.array(ids) == self.mark_token).tolist(), len(ids)]
+                return [tuple(ids[a + 1 : b]) for a, b in zip([-1, *ends], ends, strict=False)]
+        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     def join(self, text: str, start: int, cut: int, end: int, left: list[int], right: list[int]) -> list[int]:
         """Tokens of ``text[start:end]`` from those of its parts before and after ``cut``."""
         width = self.window_chars
@@ -149,22 +164,13 @@ def _same(a, b) -> int:
     return n
 
 
-_encoders: dict[str, TreeEncoder] = {}
-
-
-def encoder(path: str) -> TreeEncoder:
-    """One encoder per worker process and tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = TreeEncoder(path)
-    return _encoders[path]
-
-
 def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the column ``into``, the token ids of each whole text (null: no tokens)."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        e = TreeEncoder(tokenizer_path)  # one per task, so that its memory goes with the task
         for texts in batches:
-            yield pd.Series([np.array(ids, np.int32) for ids in encoder(tokenizer_path).encode_each(texts)], dtype=object)
+            yield pd.Series([np.array(ids, np.int32) for ids in e.encode_each(texts)], dtype=object)
 
     return docs.withColumn(into, F.pandas_udf(run, "array<int>")(F.col(text_col)))
 
@@ -176,8 +182,8 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text", int
     """
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        e = TreeEncoder(tokenizer_path)
         for texts in batches:
-            e = encoder(tokenizer_path)
             yield pd.Series([None if t is None else e.decode(i) for t, i in zip(texts, e.encode_each(texts), strict=True)], dtype=object)
 
     return docs.withColumn(into, F.pandas_udf(run, "string")(F.col(text_col)))
@@ -195,8 +201,8 @@ def token_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     """
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        e = TreeEncoder(tokenizer_path)
         for texts in batches:
-            e = encoder(tokenizer_path)
             rows = [(len(ids), _sha256(" ".join(map(e.decimals.__getitem__, ids))), _sha256(e.decode(ids))) for ids in e.encode_each(texts)]
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
