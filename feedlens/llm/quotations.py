@@ -64,11 +64,15 @@ def with_threads(links: DataFrame) -> DataFrame:
     """Add ``thread_id``, the message at the top of each chain of replies, and ``depth`` below it.
 
     Every round doubles how far up a message sees, so a chain of a thousand takes ten rounds.
+    Messages that see the top take no part in later rounds.
     """
-    seen = links.select("message_id", "reply_to", F.col("reply_to").alias("thread_id"), F.lit(1).alias("depth")).checkpoint()
+    rising = links.select("message_id", "reply_to", F.col("reply_to").alias("thread_id"), F.lit(1).alias("depth")).checkpoint()
+    done = rising.limit(0)
     while True:
-        above = seen.select(F.col("message_id").alias("thread_id"), F.col("thread_id").alias("top"), F.col("depth").alias("more"))
-        longer = seen.join(above, "thread_id", "left").select(
+        above = done.unionByName(rising).select(
+            F.col("message_id").alias("thread_id"), F.col("thread_id").alias("top"), F.col("depth").alias("more")
+        )
+        longer = rising.join(above, "thread_id", "left").select(
             "message_id",
             "reply_to",
             F.coalesce("top", "thread_id").alias("thread_id"),
@@ -76,9 +80,10 @@ def with_threads(links: DataFrame) -> DataFrame:
             F.col("top").isNotNull().alias("moved"),
         )
         longer = longer.checkpoint()
-        seen = longer.drop("moved")
-        if longer.filter("moved").isEmpty():
-            return seen
+        done = done.unionByName(longer.filter("NOT moved").drop("moved"))
+        rising = longer.filter("moved").drop("moved")
+        if rising.isEmpty():
+            return done
 
 
 def link_quotations(messages: DataFrame, id_col: str = "message_id", role_col: str = "role", text_col: str = "text") -> DataFrame:
