@@ -14,8 +14,12 @@ from feedlens.sources import sinks
 from feedlens.sources.logs import read_outbox, table_path
 from feedlens.streaming import streams
 
-FEED_FILES = "feed_actions.parquet"
-MESSAGE_FILES = "message_actions.parquet"
+
+
+def table_pattern(data_dir: str, name: str) -> str:
+    """A pattern that fits only the table's path: a file stream takes a folder or a pattern, and a
+    pattern also fits a table that is a single file."""
+    return table_path(data_dir, f"{{{name}}}")
 
 
 def stream_bucket_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -23,7 +27,7 @@ def stream_bucket_metrics(spark: SparkSession, data_dir: str, target: str | None
     use_utc(spark)
     target = target or run_dir(spark, "stream_buckets")
     metrics = streams.stream_bucket_metrics(
-        streams.feed_stream(spark, data_dir, FEED_FILES), streams.message_stream(spark, data_dir, MESSAGE_FILES)
+        streams.feed_stream(spark, table_pattern(data_dir, "feed_actions")), streams.message_stream(spark, table_pattern(data_dir, "message_actions"))
     )
     streams.to_files(metrics, f"{target}/out", f"{target}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{target}/out")
@@ -33,7 +37,7 @@ def stream_daily_feed_kpis(spark: SparkSession, data_dir: str, target: str | Non
     """Daily feed KPIs from the feed log read as a stream; returns the emitted days."""
     use_utc(spark)
     target = target or run_dir(spark, "stream_daily")
-    kpis = streams.stream_daily_feed_kpis(streams.feed_stream(spark, data_dir, FEED_FILES))
+    kpis = streams.stream_daily_feed_kpis(streams.feed_stream(spark, table_pattern(data_dir, "feed_actions")))
     streams.to_files(kpis, f"{target}/out", f"{target}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{target}/out")
 
@@ -46,7 +50,7 @@ def alert_stream(spark: SparkSession, data_dir: str, target: str | None = None)
     seed = read_outbox(spark, table_path(data_dir, "alert_outbox"))
     sinks.seed_table(seed, outbox)
     metrics = streams.stream_bucket_metrics(
-        streams.feed_stream(spark, data_dir, FEED_FILES), streams.message_stream(spark, data_dir, MESSAGE_FILES)
+        streams.feed_stream(spark, table_pattern(data_dir, "feed_actions")), streams.message_stream(spark, table_pattern(data_dir, "message_actions"))
     )
     streams.run_alert_stream(metrics, f"{target}/buckets", outbox, f"{target}/checkpoint").awaitTermination()
     key = sinks.OUTBOX_KEY

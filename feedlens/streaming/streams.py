@@ -43,14 +43,14 @@ def message_stream(spark: SparkSession, folder: str, pattern: str | None = None)
 
 def stream_bucket_metrics(feed: DataFrame, messages: DataFrame, watermark: str = WATERMARK, bucket: str = anomaly.BUCKET) -> DataFrame:
     """The six alert metrics per bucket present in both logs, emitted once per closed bucket."""
-    events = feed.select(
+    # Each log has its own watermark and the slower one counts, so a log that lags loses no buckets.
+    events = feed.withWatermark("time", watermark).select(
         "time", "user_id", F.lit("feed").alias("kind"), is_view().cast("long").alias("v"), is_like().cast("long").alias("l")
     ).unionByName(
-        messages.select("time", "user_id", F.lit("messages").alias("kind"), F.lit(0).cast("long").alias("v"), F.lit(0).cast("long").alias("l"))
+        messages.withWatermark("time", watermark).select("time", "user_id", F.lit("messages").alias("kind"), F.lit(0).cast("long").alias("v"), F.lit(0).cast("long").alias("l"))
     )
     per_user = (
-        events.withWatermark("time", watermark)
-        .groupBy(F.window("time", bucket).alias("w"), "kind", "user_id")
+        events.groupBy(F.window("time", bucket).alias("w"), "kind", "user_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"), F.sum("l").alias("l"))
     )
     feed_row = F.col("kind") == "feed"
