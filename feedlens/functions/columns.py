@@ -81,8 +81,3 @@ def utc_date(time: str = "time") -> Column:
 def label(col: str) -> Column:
     """A dimension value as text: integers as plain decimal strings, NULL as ``unknown``."""
     return F.coalesce(F.col(col).cast("string"), F.lit("unknown"))
-
-
-def round_half_even(col, places: int) -> Column:
-    col = F.col(col) if isinstance(col, str) else col
-    return F.bround(col, places)

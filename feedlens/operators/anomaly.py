@@ -21,6 +21,9 @@ BUCKET_SECONDS = 900
 METRICS = ["users_feed", "views", "likes", "ctr", "users_messages", "messages"]
 FEED_COLUMNS = ["users_feed", "views", "likes", "ctr"]
 MESSAGE_COLUMNS = ["users_messages", "messages"]
+# A verdict depends on this many buckets before its own: seven for the quartiles of a raw band,
+# which is averaged over three more.
+ROWS_BEFORE = 10
 # Bounds are rounded to this many places before the strict comparison, so that a value
 # lying exactly on a band edge is not flagged because of floating-point noise.
 BOUND_PLACES = 9
@@ -129,6 +132,10 @@ def _smooth(col: str, w: Window, before: int, after: int) -> Column:
     return F.avg(F.col(col)).over(w.rowsBetween(-before, after))
 
 
+def _span(n: int, smoothing: str) -> tuple[int, int]:
+    return (n // 2, 0) if smoothing == "causal" else (n // 2, (n - 1) // 2)
+
+
 def detector_bands(
     series: DataFrame,
     by: Sequence[str] = ("metric",),
@@ -154,11 +161,8 @@ def detector_bands(
         s_lo.alias("_s_lo"), s_hi.alias("_s_hi"), i_lo.alias("_i_lo"), i_hi.alias("_i_hi"),
     )
 
-    def span(n: int) -> tuple[int, int]:
-        return (n // 2, 0) if smoothing == "causal" else (n // 2, (n - 1) // 2)
-
-    sb, sa = span(sigma_n)
-    ib, ia = span(iqr_n)
+    sb, sa = _span(sigma_n, smoothing)
+    ib, ia = _span(iqr_n, smoothing)
     banded = raw.select(
         *series.columns,
         _smooth("_s_lo", w, sb, sa).alias("sigma_low"),
@@ -171,24 +175,23 @@ def detector_bands(
     )
 
 
-def sigma_band(series: DataFrame, n: int = 5, a: float = 3.0, by: Sequence[str] = ("metric",), smoothing: str = "causal") -> DataFrame:
-    """Rolling mean +- ``a`` sample deviations of the previous ``n`` rows, smoothed, flagged."""
+def _band(bounds, series: DataFrame, n: int, a: float, by: Sequence[str], smoothing: str) -> DataFrame:
     w = _series_window(by)
-    lo, hi = sigma_bounds(F.col("value"), w, n, a)
-    before, after = (n // 2, 0) if smoothing == "causal" else (n // 2, (n - 1) // 2)
+    lo, hi = bounds(F.col("value"), w, n, a)
     raw = series.select(*series.columns, lo.alias("_lo"), hi.alias("_hi"))
-    out = raw.select(*series.columns, _smooth("_lo", w, before, after).alias("low"), _smooth("_hi", w, before, after).alias("up"))
+    span = _span(n, smoothing)
+    out = raw.select(*series.columns, _smooth("_lo", w, *span).alias("low"), _smooth("_hi", w, *span).alias("up"))
     return out.withColumn("is_anomaly", _flag(F.col("value"), F.col("low"), F.col("up")))
 
 
+def sigma_band(series: DataFrame, n: int = 5, a: float = 3.0, by: Sequence[str] = ("metric",), smoothing: str = "causal") -> DataFrame:
+    """Rolling mean +- ``a`` sample deviations of the previous ``n`` rows, smoothed, flagged."""
+    return _band(sigma_bounds, series, n, a, by, smoothing)
+
+
 def iqr_band(series: DataFrame, n: int = 7, a: float = 3.0, by: Sequence[str] = ("metric",), smoothing: str = "causal") -> DataFrame:
     """Rolling Q1 - a*IQR to Q3 + a*IQR of the previous ``n`` rows, smoothed, flagged."""
-    w = _series_window(by)
-    lo, hi = iqr_bounds(F.col("value"), w, n, a)
-    before, after = (n // 2, 0) if smoothing == "causal" else (n // 2, (n - 1) // 2)
-    raw = series.select(*series.columns, lo.alias("_lo"), hi.alias("_hi"))
-    out = raw.select(*series.columns, _smooth("_lo", w, before, after).alias("low"), _smooth("_hi", w, before, after).alias("up"))
-    return out.withColumn("is_anomaly", _flag(F.col("value"), F.col("low"), F.col("up")))
+    return _band(iqr_bounds, series, n, a, by, smoothing)
 
 
 BAND_COLUMNS = ["value", "sigma_low", "sigma_up", "iqr_low", "iqr_up"]
@@ -200,6 +203,33 @@ def alert_backtest(series: DataFrame, by: Sequence[str] = ("metric",)) -> DataFr
     return bands.where(F.col("sigma_anomaly") & F.col("iqr_anomaly")).select(*by, "period", *BAND_COLUMNS)
 
 
+def unbroken_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """(metric, period, value, silent) for every bucket from the first one with rows in either log
+    up to the last one, which may still be open and is left out.
+
+    A log without rows in a bucket counts as zero there and is ``silent``; CTR without views is
+    NULL. Gaps are filled between neighbouring buckets, so each log is read once.
+    """
+    found = feed_bucket_metrics(feed).drop("ctr").withColumn("_feed", F.lit(True)).join(
+        message_bucket_metrics(messages).withColumn("_messages", F.lit(True)), "period", "full"
+    ).where(F.col("period").isNotNull())
+    step = F.expr(f"INTERVAL {BUCKET_SECONDS} SECONDS")
+    following = found.withColumn("_next", F.lead("period").over(Window.orderBy("period"))).where(F.col("_next").isNotNull())
+    every = following.withColumn("_at", F.explode(F.sequence("period", F.col("_next") - step, step)))
+    here = F.col("_at") == F.col("period")
+    counts = [F.coalesce(F.when(here, F.col(c)), F.lit(0)).alias(c) for c in METRICS if c != "ctr"]
+    seen = [F.coalesce(here & F.col(c), F.lit(False)).alias(c) for c in ("_feed", "_messages")]
+    filled = every.select(F.col("_at").alias("period"), *counts, *seen).withColumn("ctr", F.bround(ratio("likes", "views"), 3))
+    silent = ~F.when(F.col("metric").isin(FEED_COLUMNS), F.col("_feed")).otherwise(F.col("_messages"))
+    return to_long(filled, ("period", "_feed", "_messages")).select("metric", "period", "value", silent.alias("silent"))
+
+
+def outage_alerts(series: DataFrame) -> DataFrame:
+    """Every bucket of an unbroken series that fails both detectors, silent ones included."""
+    bands = detector_bands(series)
+    return bands.where(F.col("sigma_anomaly") & F.col("iqr_anomaly")).select("metric", "period", *BAND_COLUMNS, "silent")
+
+
 def with_previous(series: DataFrame, by: Sequence[str] = ("metric",)) -> DataFrame:
     return series.withColumn("previous", F.lag("value").over(_series_window(by)))
 

@@ -8,22 +8,23 @@ task as raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import in_days, label, likes, utc_date, views
+from feedlens.functions.columns import as_date, in_days, label, likes, utc_date, views
 from feedlens.sources.schemas import COUNTERS
 
 PROFILE = ["os", "gender", "age"]
+DIMENSIONS = ("os", "gender", "age")
 
 
 def _dated(df: DataFrame, start, end) -> DataFrame:
     """Rows dated in ``[start, end]`` (one day when ``end`` is None; all rows when
     ``start`` is None)."""
     return df if start is None else df.where(in_days(start, end or start))
-DIMENSIONS = ("os", "gender", "age")
 
 
 def feed_user_daily(feed: DataFrame, start, end=None) -> DataFrame:
@@ -44,22 +45,29 @@ def message_active_users(messages: DataFrame, start, end=None) -> DataFrame:
     ).distinct()
 
 
-def _latest_profile(df: DataFrame) -> DataFrame:
+def _latest_profile(df: DataFrame, users: DataFrame | None = None) -> DataFrame:
     # The latest row by time wins; ties go to the largest (os, gender, age) with nulls
-    # lowest, which is Spark's struct ordering.
-    return df.groupBy("user_id").agg(F.max(F.struct("time", *PROFILE)).alias("p"))
+    # lowest, which is Spark's struct ordering. Raw rows are first hashed down to one per user
+    # and profile, as the maximum of a struct would sort them.
+    seen = df.groupBy("user_id", *PROFILE).agg(F.max("time").alias("time"))
+    if users is not None:
+        seen = seen.join(users, "user_id", "left_semi")
+    return seen.groupBy("user_id").agg(F.max(F.struct("time", *PROFILE)).alias("p"))
 
 
-def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
+def user_profiles(feed: DataFrame, messages: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """One (os, gender, age) per known user from all history: feed first, then sent messages.
 
-    Users are every sender, receiver and feed user. The whole triple comes from one row.
+    Users are every sender, receiver and feed user, or only those in the ``user_id`` column of
+    ``users``. The whole triple comes from one row.
     Built as one aggregation over three partial aggregates instead of a distinct and two
     joins.
     """
-    feed_p = _latest_profile(feed).select("user_id", F.col("p").alias("fp"), F.lit(None).alias("mp"))
-    msg_p = _latest_profile(messages).select("user_id", F.lit(None).alias("fp"), F.col("p").alias("mp"))
+    feed_p = _latest_profile(feed, users).select("user_id", F.col("p").alias("fp"), F.lit(None).alias("mp"))
+    msg_p = _latest_profile(messages, users).select("user_id", F.lit(None).alias("fp"), F.col("p").alias("mp"))
     receivers = messages.select(F.col("receiver_id").alias("user_id")).distinct()
+    if users is not None:
+        receivers = receivers.join(users, "user_id", "left_semi")
     receivers = receivers.select("user_id", F.lit(None).alias("fp"), F.lit(None).alias("mp"))
     merged = (
         feed_p.unionByName(msg_p, allowMissingColumns=False)
@@ -80,6 +88,32 @@ def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def messenger_profiles(feed: DataFrame, messages: DataFrame, start=None, end=None) -> DataFrame:
+    """Profiles, from all history, of the users who sent or received a message in ``[start, end]``."""
+    users = None if start is None else message_active_users(messages, start, end).select("user_id").distinct()
+    return user_profiles(feed, messages, users)
+
+
+def updated_profiles(snapshot: DataFrame, feed: DataFrame, messages: DataFrame, as_of, days: int = 3) -> DataFrame:
+    """The latest profile per (user_id, log) among ``snapshot`` and the rows of the last ``days``
+    dates before ``as_of``.
+
+    ``last_time`` is the latest time; os, gender and age come from one row with that time, ties
+    going to the largest triple, nulls lowest. Rows may arrive late by ``days`` - 1 dates. Taking
+    rows in twice changes nothing. Rows without a user are left out.
+    """
+    end = as_date(as_of) - dt.timedelta(days=1)
+    start = end - dt.timedelta(days=days - 1)
+    keys = ["user_id", "log", *PROFILE]
+    rows = snapshot.select(*keys, "last_time")
+    for log, df in (("feed", feed), ("messages", messages)):
+        new = _dated(df, start, end).where(F.col("user_id").isNotNull()).withColumn("log", F.lit(log))
+        rows = rows.unionByName(new.select(*keys, F.col("time").alias("last_time")))
+    seen = rows.groupBy(*keys).agg(F.max("last_time").alias("last_time"))
+    latest = seen.groupBy("user_id", "log").agg(F.max(F.struct("last_time", *PROFILE)).alias("p"))
+    return latest.select("user_id", "log", "p.*")
+
+
 def message_counters(messages: DataFrame, start, end=None) -> DataFrame:
     """Per date and user: messages and distinct counterparts, sent and received.
 
@@ -161,8 +195,37 @@ def dimension_cube(activity: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
 def daily_cube(feed: DataFrame, messages: DataFrame, start=None, end=None, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The roll-up rows for every date in ``[start, end]`` (all dates when ``start`` is
     None); profiles come from all history."""
-    profiles = user_profiles(feed, messages)
+    profiles = messenger_profiles(feed, messages, start, end)
     activity = user_daily_activity(
         feed_user_daily(feed, start, end), message_user_daily(messages, profiles, start, end)
     )
     return dimension_cube(activity, dimensions)
+
+
+def audit_cube(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Per date, how the stored roll-up differs from one recomputed from the logs.
+
+    Each (date, dimension, value) counts as repeated (stored more than once), missing (not
+    stored), extra (stored only), equal or different. ``reload`` marks dates that the logs can
+    mend: they have log rows and a key that is not equal.
+    """
+    key = ["event_date", "dimension", "dimension_value"]
+    both = stored.select(*key, *COUNTERS, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        recomputed.select(*key, *COUNTERS, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    same = F.lit(True)
+    for c in COUNTERS:
+        same = same & (F.count(c) == 2) & (F.min(c) == F.max(c))
+    keys = both.groupBy(*key).agg(F.sum("old").alias("old"), F.sum("new").alias("new"), F.coalesce(same, F.lit(False)).alias("same"))
+    old, new = F.col("old"), F.col("new")
+    classes = {
+        "repeated_keys": old > 1,
+        "missing_keys": old == 0,
+        "extra_keys": (old == 1) & (new == 0),
+        "equal_keys": (old == 1) & (new == 1) & F.col("same"),
+        "different_keys": (old == 1) & (new == 1) & ~F.col("same"),
+    }
+    days = keys.groupBy("event_date").agg(
+        *[F.count_if(test).alias(name) for name, test in classes.items()], F.max("new").alias("_new"), F.count("*").alias("_keys")
+    )
+    return days.select("event_date", *classes, ((F.col("_new") > 0) & (F.col("equal_keys") < F.col("_keys"))).alias("reload"))

@@ -2,7 +2,8 @@
 histograms, Poisson bootstrap and the A/A check.
 
 Units are one row per (exp_group, user_id). Group-level scalars (pooled CTR, histogram
-edges) are aggregated to one row per group and joined back on the group key.
+edges) are aggregated to one row per experiment group, of which there are only a few, and
+broadcast, so users are not shuffled by group.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def smoothed_ctr(units: DataFrame, alpha: float = 5.0) -> DataFrame:
     """(likes + alpha * G) / (views + alpha) with G the pooled CTR of the user's own group."""
     g = global_ctr(units).select("exp_group", F.col("global_ctr").alias("_g"))
     smoothed = ratio(F.col("likes") + F.lit(alpha) * F.col("_g"), F.col("views") + F.lit(alpha))
-    return units.join(g, "exp_group").select("exp_group", "user_id", "likes", "views", smoothed.alias("smoothed_ctr"))
+    return units.join(F.broadcast(g), "exp_group").select("exp_group", "user_id", "likes", "views", smoothed.alias("smoothed_ctr"))
 
 
 def linearize(units: DataFrame, control: int, treatment: int) -> DataFrame:
@@ -72,7 +73,7 @@ def linearize(units: DataFrame, control: int, treatment: int) -> DataFrame:
     g = units.where(F.col("exp_group") == control).agg(ratio(F.sum("likes"), F.sum("views")).alias("_g"))
     keyed = g.select(F.explode(F.array(F.lit(control), F.lit(treatment))).alias("exp_group"), "_g")
     pair = units.where(F.col("exp_group").isin(control, treatment))
-    return pair.join(keyed, "exp_group").select(
+    return pair.join(F.broadcast(keyed), "exp_group").select(
         "exp_group", "user_id", "likes", "views", (F.col("likes") - F.col("_g") * F.col("views")).alias("linearized_likes")
     )
 
@@ -108,7 +109,7 @@ def histogram(df: DataFrame, value: str, group: str = "exp_group", bins: int = 5
     flat = F.col("_hi") == F.col("_lo")
     width = (F.col("_hi") - F.col("_lo")) / float(bins)
     b = F.when(flat, F.lit(1)).otherwise(F.least(F.floor((F.col("_x") - F.col("_lo")) / width).cast("int") + 1, F.lit(bins)))
-    counts = vals.join(edges, group).groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("users"))
+    counts = vals.join(F.broadcast(edges), group).groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("users"))
     spine = edges.select(group, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.when(flat, 1).otherwise(bins))).alias("bin"))
     low = F.when(flat, F.col("_lo")).otherwise(F.col("_lo") + (F.col("bin") - 1) * width)
     high = F.when(flat, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * width)

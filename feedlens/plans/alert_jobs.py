@@ -78,6 +78,12 @@ def alert_backtest_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.alert_backtest(series, by=("os", "metric"))
 
 
+def outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule replayed over every bucket, so that a log that falls silent raises an alert."""
+    logs = Logs.load(spark, data_dir)
+    return anomaly.outage_alerts(anomaly.unbroken_series(logs.feed, logs.messages))
+
+
 def alert_check(spark: SparkSession, data_dir: str, as_of=AS_OF, outbox: str | None = None, charts: str | None = None) -> DataFrame:
     """The fifteen-minute job: judge the latest bucket of each metric, queue each alert once
     in the outbox, and keep the alert chart data in ``charts``. Returns the payloads."""
@@ -86,7 +92,7 @@ def alert_check(spark: SparkSession, data_dir: str, as_of=AS_OF, outbox: str | N
         outbox = run_dir(spark, "outbox")
         sinks.seed_table(read_outbox(spark, table_path(data_dir, "alert_outbox")), outbox)
     charts = charts or run_dir(spark, "alert_charts")
-    series = _series(spark, data_dir, as_of)
+    series = _series(spark, data_dir, as_of).cache()  # one row per metric and bucket of a day
     alerts = anomaly.consensus_alerts(series)
     payload = anomaly.alert_payload(alerts)
     sinks.write_outbox(payload.select(F.lit("alert").alias("kind"), "period", "metric", "text"), outbox)

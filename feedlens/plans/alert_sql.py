@@ -112,5 +112,3 @@ FROM ({_OS_FEED}) f JOIN ({_OS_MSG}) m ON f.os = m.os AND f.period = m.period"""
 
 ALERT_BACKTEST_BY_OS_SQL = f"""WITH {_bands(_long(_OS_JOINED, "os, period"), "os, metric")}
 SELECT os, metric, period, value, sigma_low, sigma_up, iqr_low, iqr_up FROM flagged WHERE sigma_anomaly AND iqr_anomaly"""
-
-BUCKET_METRICS_ALL_SQL = _joined("time IS NOT NULL")

@@ -14,7 +14,7 @@ from feedlens.functions.columns import as_date
 from feedlens.operators import etl
 from feedlens.session import run_dir, use_utc
 from feedlens.sources import ingest, sinks
-from feedlens.sources.logs import Logs, read_dimension_table, table_path
+from feedlens.sources.logs import Logs, read_dimension_table, read_profile_snapshot, table_path
 
 DAY = "2024-06-20"
 
@@ -40,13 +40,13 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_user_daily(spark: SparkSession, data_dir: str, day=DAY) -> DataFrame:
     """Message counters of each messenger-active user on ``day``, with the profile."""
     logs = Logs.load(spark, data_dir)
-    return etl.message_user_daily(logs.messages, etl.user_profiles(logs.feed, logs.messages), day)
+    return etl.message_user_daily(logs.messages, etl.messenger_profiles(logs.feed, logs.messages, day), day)
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str, day=DAY) -> DataFrame:
     """The user-day fact table behind the roll-up, for one day."""
     logs = Logs.load(spark, data_dir)
-    profiles = etl.user_profiles(logs.feed, logs.messages)
+    profiles = etl.messenger_profiles(logs.feed, logs.messages, day)
     return etl.user_daily_activity(etl.feed_user_daily(logs.feed, day), etl.message_user_daily(logs.messages, profiles, day))
 
 
@@ -71,10 +71,11 @@ def _prepare_table(spark: SparkSession, data_dir: str, target: str | None, name:
 
 
 def load_day(spark: SparkSession, data_dir: str, as_of, target: str) -> None:
-    """Roll up the day before ``as_of`` and replace that day's partition of ``target``."""
+    """Roll up the day before ``as_of`` and replace that day's rows in ``target``, also when the
+    logs hold no rows for it."""
     logs = Logs.load(spark, data_dir)
     day = as_date(as_of) - dt.timedelta(days=1)
-    sinks.write_cube(etl.daily_cube(logs.feed, logs.messages, day), target)
+    sinks.write_cube_day(etl.daily_cube(logs.feed, logs.messages, day), target, day)
 
 
 def daily_dimension_load(spark: SparkSession, data_dir: str, as_of="2024-05-29", target: str | None = None) -> DataFrame:
@@ -103,10 +104,31 @@ def cube_backfill(spark: SparkSession, data_dir: str, target: str | None = None)
     return sinks.read_cube(spark, target)
 
 
-def event_log_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Validate both logs into partitioned tables and a quarantine; returns row counts
-    per (log, event_date, status) of what was written."""
+def user_profile_snapshot(spark: SparkSession, data_dir: str, as_of="2024-06-21", snapshot: str | None = None, target: str | None = None) -> DataFrame:
+    """The daily update of the latest profile per user and log; reads three days of the logs.
+
+    ``snapshot`` is the state before the run (by default the data folder's ``profile_snapshot``)
+    and stays as it is, so a rerun starts from the same state. The new state goes to ``target``,
+    another folder, for the next day's run.
+    """
+    logs = Logs.load(spark, data_dir)
+    target = target or run_dir(spark, "profile_snapshot")
+    before = read_profile_snapshot(spark, snapshot or table_path(data_dir, "profile_snapshot"))
+    etl.updated_profiles(before, logs.feed, logs.messages, as_of).write.mode("overwrite").parquet(target)
+    return read_profile_snapshot(spark, target)
+
+
+def dimension_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the stored roll-up that were loaded twice, are stale or were never loaded."""
+    logs = Logs.load(spark, data_dir)
+    stored = read_dimension_table(spark, table_path(data_dir, "dimension_loads"))
+    return etl.audit_cube(stored, etl.daily_cube(logs.feed, logs.messages))
+
+
+def event_log_ingest(spark: SparkSession, data_dir: str, target: str | None = None, batch: str | None = None) -> DataFrame:
+    """Validate a batch of both logs into partitioned tables and a quarantine; returns row
+    counts per (log, event_date, status) of all batches in ``target``."""
     use_utc(spark)
     target = target or run_dir(spark, "ingest")
-    ingest.ingest_logs(spark, table_path(data_dir, "feed_actions"), table_path(data_dir, "message_actions"), target)
+    ingest.ingest_logs(spark, table_path(data_dir, "feed_actions"), table_path(data_dir, "message_actions"), target, batch)
     return ingest.ingest_summary(spark, target)

@@ -124,3 +124,21 @@ SELECT 'messages', {D},
        count(*)
 FROM message_actions GROUP BY ALL
 """
+
+USER_PROFILE_SNAPSHOT_SQL = """
+WITH rows AS (
+    SELECT user_id, log, last_time, os, gender, age FROM profile_snapshot
+    UNION ALL
+    SELECT user_id, 'feed', time, os, gender, age FROM feed_actions
+    WHERE time >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND time < TIMESTAMPTZ '2024-06-21 00:00:00+00'
+    UNION ALL
+    SELECT user_id, 'messages', time, os, gender, age FROM message_actions
+    WHERE time >= TIMESTAMPTZ '2024-06-18 00:00:00+00' AND time < TIMESTAMPTZ '2024-06-21 00:00:00+00'
+)
+SELECT user_id, log, last_time, os, gender, age FROM rows
+WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, log
+    ORDER BY last_time DESC NULLS LAST, os DESC NULLS LAST, gender DESC NULLS LAST, age DESC NULLS LAST
+) = 1
+"""

@@ -13,6 +13,7 @@ AA_WEEK = ("2024-06-03", "2024-06-09")
 GROUPS = (0, 1, 2, 3)
 
 
+# Reports that compare the same units in several ways cache them, so the log is read once.
 def _units(spark: SparkSession, data_dir: str, dates=WEEK, groups=GROUPS) -> DataFrame:
     return experiments.user_ctr(Logs.load(spark, data_dir).feed, dates[0], dates[1], groups)
 
@@ -90,12 +91,12 @@ def aa_test_check(spark: SparkSession, data_dir: str, a: int = 2, b: int = 3, it
 
 
 def ab_methods_report(spark: SparkSession, data_dir: str, control: int = 1, treatment: int = 2, alpha: float = 5.0) -> DataFrame:
-    return experiments.methods_report(_units(spark, data_dir, WEEK, (control, treatment)), control, treatment, alpha)
+    return experiments.methods_report(_units(spark, data_dir, WEEK, (control, treatment)).cache(), control, treatment, alpha)
 
 
 def ab_linearized_report(spark: SparkSession, data_dir: str, pairs=((0, 3), (1, 2))) -> DataFrame:
     groups = sorted({g for p in pairs for g in p})
-    return experiments.linearized_report(_units(spark, data_dir, WEEK, groups), pairs)
+    return experiments.linearized_report(_units(spark, data_dir, WEEK, groups).cache(), pairs)
 
 
 def ab_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +104,4 @@ def ab_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_test_battery(spark: SparkSession, data_dir: str, control: int = 1, treatment: int = 2, alpha: float = 5.0, buckets: int = 50) -> DataFrame:
-    return experiments.test_battery(_units(spark, data_dir, WEEK, (control, treatment)), control, treatment, alpha, buckets)
+    return experiments.test_battery(_units(spark, data_dir, WEEK, (control, treatment)).cache(), control, treatment, alpha, buckets)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import as_date, ts_lit
+from feedlens.functions.columns import as_date, date_lit, ts_lit
 from feedlens.operators import cohorts, reports
 from feedlens.session import run_dir, use_utc
 from feedlens.sources import sinks
@@ -47,12 +47,16 @@ def _outbox(spark: SparkSession, data_dir: str, outbox: str | None) -> str:
 
 def feed_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF, outbox: str | None = None, charts: str | None = None) -> DataFrame:
     """The daily feed report: eight days of KPIs, one summary message queued once, and the
-    chart series written to ``charts``. Returns the KPIs."""
+    chart series written to ``charts``. Returns the KPIs.
+
+    Without feed rows on the day before ``as_of`` no message is queued, so a later run can still
+    report that day."""
     use_utc(spark)
     outbox = _outbox(spark, data_dir, outbox)
     charts = charts or run_dir(spark, "feed_charts")
     kpis = feed_daily_kpis(spark, data_dir, as_of).cache()
-    sinks.write_outbox(_report_message(reports.feed_report_summary(kpis), "feed_report", as_of), outbox)
+    report_day = kpis.where(F.col("date") == date_lit(as_date(as_of) - dt.timedelta(days=1)))
+    sinks.write_outbox(_report_message(reports.feed_report_summary(report_day), "feed_report", as_of), outbox)
     reports.report_series("feed", kpis, reports.FEED_KPIS).write.mode("overwrite").parquet(charts)
     return kpis
 
@@ -98,6 +102,12 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.weekly_retention(logs.feed, logs.messages)
 
 
+def service_overlap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily users of the feed only, of the messenger only and of both."""
+    logs = Logs.load(spark, data_dir)
+    return cohorts.service_overlap(logs.feed, logs.messages)
+
+
 def app_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = Logs.load(spark, data_dir)
     return reports.app_user_daily(logs.feed, logs.messages)

@@ -175,3 +175,19 @@ SELECT s.cohort_week, s.week_offset, s.cohort_size, CAST(coalesce(a.n, 0) AS BIG
        coalesce(a.n, 0) / s.cohort_size AS retention
 FROM spine s LEFT JOIN act a ON a.cohort_week = s.cohort_week AND a.week_offset = s.week_offset
 """
+
+SERVICE_OVERLAP_SQL = """
+WITH active AS (
+    SELECT CAST(time AS DATE) AS date, user_id, 1 AS f, 0 AS m FROM feed_actions
+    UNION ALL
+    SELECT CAST(time AS DATE), user_id, 0, 1 FROM message_actions
+), users AS (
+    SELECT date, user_id, max(f) AS f, max(m) AS m FROM active WHERE date IS NOT NULL GROUP BY ALL
+)
+SELECT date,
+    count(user_id) FILTER (f = 1 AND m = 0) AS feed_only,
+    count(user_id) FILTER (f = 0 AND m = 1) AS messages_only,
+    count(user_id) FILTER (f = 1 AND m = 1) AS both_services,
+    both_services / nullif(count(user_id), 0) AS both_share
+FROM users GROUP BY date
+"""

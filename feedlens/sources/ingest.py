@@ -1,15 +1,17 @@
 """Ingestion of the raw event logs: declared schemas, row checks, partitioned tables and a
 quarantine for rows that fail the checks.
 
-Each log is scanned once and written once, partitioned by ``status`` and UTC
-``event_date``: valid rows (repeats included) are ``<target>/<log>/status=valid``, a table
-partitioned by date, and bad rows are the quarantine ``<target>/<log>/status=quarantined``
-with a ``reason``. Writes replace only the (status, date) partitions present in the input,
-so a rerun over the same input leaves the tables unchanged.
+Each log is scanned once and written once under the name of its batch, partitioned by
+``status`` and UTC ``event_date``. Valid rows (repeats included) form a table partitioned by
+date; bad rows are the quarantine and carry a ``reason``. A write replaces only the rows of its
+own batch: late rows in a new batch add to the days before, and running a batch again leaves
+the tables unchanged.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,31 +58,41 @@ def checked(df: DataFrame, reason: Column) -> DataFrame:
     return df.withColumn("event_date", F.to_date("time")).withColumn("reason", reason)
 
 
-def ingest_log(df: DataFrame, reason: Column, target: str, log: str) -> None:
+def batch_name(*paths: str) -> str:
+    """A name for the batch read from ``paths``: the same paths give the same name."""
+    return "b" + hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
+
+
+def ingest_log(df: DataFrame, reason: Column, target: str, log: str, batch: str) -> None:
     rows = checked(df, reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     )
+    # Rows of a partition meet before the write, so late dates don't leave a small file per task;
+    # large partitions are split again by size.
+    together = rows.hint("rebalance", F.col("status"), F.col("event_date"))
     (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        together.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("status", "event_date")
-        .parquet(f"{target}/{log}")
+        .parquet(f"{target}/{log}/batch={batch}")
     )
 
 
 def valid_rows(spark: SparkSession, target: str, log: str) -> DataFrame:
     """The valid rows of one log, partitioned by ``event_date``."""
-    return spark.read.option("basePath", f"{target}/{log}").parquet(f"{target}/{log}/status=valid").drop("status", "reason")
+    return spark.read.parquet(f"{target}/{log}").where("status = 'valid'").drop("batch", "status", "reason")
 
 
 def quarantined_rows(spark: SparkSession, target: str, log: str) -> DataFrame:
     """The rows of one log that failed a check, with the ``reason``."""
-    return spark.read.option("basePath", f"{target}/{log}").parquet(f"{target}/{log}/status=quarantined").drop("status")
+    return spark.read.parquet(f"{target}/{log}").where("status = 'quarantined'").drop("batch", "status")
 
 
-def ingest_logs(spark: SparkSession, feed_path: str, messages_path: str, target: str) -> None:
-    ingest_log(read_raw(spark, feed_path, FEED_SCHEMA), feed_reason(), target, "feed")
-    ingest_log(read_raw(spark, messages_path, MESSAGE_SOURCE_SCHEMA), message_reason(), target, "messages")
+def ingest_logs(spark: SparkSession, feed_path: str, messages_path: str, target: str, batch: str | None = None) -> None:
+    """Add one batch of both logs to ``target``, by default named after its paths."""
+    batch = batch or batch_name(feed_path, messages_path)
+    ingest_log(read_raw(spark, feed_path, FEED_SCHEMA), feed_reason(), target, "feed", batch)
+    ingest_log(read_raw(spark, messages_path, MESSAGE_SOURCE_SCHEMA), message_reason(), target, "messages", batch)
 
 
 def ingest_summary(spark: SparkSession, target: str) -> DataFrame:

@@ -13,6 +13,7 @@ from feedlens.sources.schemas import (
     FEED_SCHEMA,
     MESSAGE_SCHEMA,
     OUTBOX_SCHEMA,
+    PROFILE_SNAPSHOT_SCHEMA,
 )
 
 
@@ -28,14 +29,27 @@ def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan the feed log (one row per view or like) into ``FEED_SCHEMA``."""
-    return _typed(spark.read.format(fmt).load(path), FEED_SCHEMA)
+def _scan(spark: SparkSession, source: str | None, fmt: str, options: dict[str, str]) -> DataFrame:
+    if fmt == "table":
+        return spark.read.options(**options).table(source)
+    return spark.read.format(fmt).options(**options).load(source)
 
 
-def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan the message log into ``MESSAGE_SCHEMA``; accepts ``reciever_id`` or ``receiver_id``."""
-    raw = spark.read.format(fmt).load(path)
+def read_feed(spark: SparkSession, source: str | None = None, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Scan the feed log (one row per view or like) into ``FEED_SCHEMA``.
+
+    ``source`` is a path, or with ``fmt="table"`` the name of a catalog table or view. Options go
+    to the reader, so ``fmt="jdbc"`` with ``url`` and ``dbtable`` reads a database without a path.
+    """
+    return _typed(_scan(spark, source, fmt, options), FEED_SCHEMA)
+
+
+def read_messages(spark: SparkSession, source: str | None = None, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Scan the message log into ``MESSAGE_SCHEMA``; accepts ``reciever_id`` or ``receiver_id``.
+
+    ``source``, ``fmt`` and options are those of ``read_feed``.
+    """
+    raw = _scan(spark, source, fmt, options)
     if "reciever_id" in raw.columns and "receiver_id" not in raw.columns:
         raw = raw.withColumnRenamed("reciever_id", "receiver_id")
     return _typed(raw, MESSAGE_SCHEMA)
@@ -46,6 +60,11 @@ def read_dimension_table(spark: SparkSession, path: str) -> DataFrame:
     return _typed(spark.read.parquet(path), DIMENSION_SCHEMA)
 
 
+def read_profile_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The stored latest profile per user and log."""
+    return _typed(spark.read.parquet(path), PROFILE_SNAPSHOT_SCHEMA)
+
+
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     """The outbox of report and alert messages."""
     return _typed(spark.read.parquet(path), OUTBOX_SCHEMA)

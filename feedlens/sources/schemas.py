@@ -63,3 +63,14 @@ OUTBOX_SCHEMA = StructType(
         StructField("text", StringType()),
     ]
 )
+
+PROFILE_SNAPSHOT_SCHEMA = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("log", StringType()),
+        StructField("last_time", TimestampType()),
+        StructField("os", StringType()),
+        StructField("gender", IntegerType()),
+        StructField("age", IntegerType()),
+    ]
+)

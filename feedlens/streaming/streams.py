@@ -95,25 +95,33 @@ def to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool = Tr
 class AlertSink:
     """``foreachBatch`` writer of the alert stream.
 
-    Each micro-batch of newly closed buckets is stored under its batch id (a replayed batch
-    overwrites its own folder), the detectors run over the stored series, and alerts on the
-    new buckets are appended to the outbox unless their (kind, period, metric) is queued
-    already. A bucket's verdict uses only buckets up to it, so it equals the batch replay.
-    The stored series has one row per bucket, so its size follows the time span only.
+    The detectors judge the newly closed buckets of a micro-batch together with the few buckets
+    before them, and alerts are appended to the outbox unless their (kind, period, metric) is
+    queued already. A verdict uses only buckets up to its own, so it equals the batch replay.
+    Two folders take turns in holding the buckets of the last micro-batch: work and storage
+    don't grow with the stream's age, and a repeated micro-batch finds its predecessor's folder
+    unchanged.
     """
 
     def __init__(self, buckets: str, outbox: str):
         self.buckets = buckets
         self.outbox = outbox
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.buckets}/turn-{batch_id % 2}"
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.buckets}/batch={batch_id}")
-        history = spark.read.parquet(self.buckets).drop("batch")
-        series = anomaly.to_long(history)
-        alerts = anomaly.consensus_alerts(series, latest_only=False)
-        fresh = alerts.join(batch.select("period"), "period", "left_semi")
-        payload = anomaly.alert_payload(fresh)
+        rows = batch.withColumn("fresh", F.lit(True))
+        if batch_id > 0:
+            before = spark.read.parquet(self._folder(batch_id - 1))
+            latest = before.orderBy(F.col("period").desc()).limit(anomaly.ROWS_BEFORE)
+            rows = rows.unionByName(latest.withColumn("fresh", F.lit(False)))
+        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        held = spark.read.parquet(self._folder(batch_id))
+        alerts = anomaly.consensus_alerts(anomaly.to_long(held), latest_only=False)
+        new = alerts.join(held.where("fresh").select("period"), "period", "left_semi")
+        payload = anomaly.alert_payload(new)
         sinks.write_outbox(payload.select(F.lit("alert").alias("kind"), "period", "metric", "text"), self.outbox)
 
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("feed_actions", "message_actions", "dimension_loads", "alert_outbox")
+TABLES = ("feed_actions", "message_actions", "dimension_loads", "alert_outbox", "profile_snapshot")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

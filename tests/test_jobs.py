@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -76,8 +77,6 @@ def test_stream_equals_batch_and_restart(spark, sf001):
     logs = Logs.load(spark, sf001)
     latest = logs.feed.select("time").unionByName(logs.messages.select("time")).agg(F.max("time")).first()[0]
     batch = anomaly.bucket_metrics(logs.feed, logs.messages)
-    import datetime as dt
-
     cutoff = latest - dt.timedelta(minutes=10)
     closed = _sorted(batch.where(F.col("period") + F.expr("INTERVAL 15 MINUTES") <= F.lit(cutoff)))
     got = {r[0]: r for r in streamed}
@@ -101,8 +100,11 @@ def test_alert_stream_matches_backtest(spark, sf001):
     held = read_outbox(spark, table_path(sf001, "alert_outbox")).where("kind = 'alert'").select("period", "metric")
     back = alert_jobs.alert_backtest(spark, sf001).select("period", "metric").join(held, ["period", "metric"], "left_anti")
     expected = set(_sorted(back))
-    assert set(added) <= expected
-    assert len(expected) - len(added) <= 6
+    # Only buckets that may still be open at the end of the logs can lack their alerts.
+    logs = Logs.load(spark, sf001)
+    latest = min(log.agg(F.max("time")).first()[0] for log in (logs.feed, logs.messages))
+    open_from = latest - dt.timedelta(minutes=10 + 15)
+    assert {r for r in expected if r[0] <= open_from} <= set(added) <= expected
 
 
 def test_ingest_rerun_and_counts(spark, odd):

@@ -50,6 +50,8 @@ CASES = {
     "smoothed_ctr": (experiment_jobs.smoothed_ctr, experiment_sql.SMOOTHED_CTR_SQL),
     "linearized_likes": (experiment_jobs.linearized_likes, experiment_sql.LINEARIZED_LIKES_SQL),
     "ctr_histogram": (experiment_jobs.ctr_histogram, experiment_sql.CTR_HISTOGRAM_SQL),
+    "user_profile_snapshot": (etl_jobs.user_profile_snapshot, etl_sql.USER_PROFILE_SNAPSHOT_SQL),
+    "service_overlap_daily": (report_jobs.service_overlap_daily, report_sql.SERVICE_OVERLAP_SQL),
     "experiment_daily_ctr": (experiment_jobs.experiment_daily_ctr, experiment_sql.EXPERIMENT_DAILY_CTR_SQL),
 }
 
