@@ -115,11 +115,14 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": keys, "entries": entries})
 
 
-def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sides = (shingle_hashes(batch[c].tolist()) for c in ("text", "near_text"))
-        found = [aligned_similarity(a, b) for a, b in zip(*sides, strict=True)]
-        yield pd.DataFrame({"node": batch["node"], "near": batch["near"], "similarity": found})
+def _aligned(similarity: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sides = (shingle_hashes(batch[c].tolist()) for c in ("text", "near_text"))
+            found = [aligned_similarity(a, b, similarity) for a, b in zip(*sides, strict=True)]
+            yield pd.DataFrame({"node": batch["node"], "near": batch["near"], "similarity": found})
+
+    return run
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -129,7 +132,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFram
     both = pairs.join(used.select(F.col("doc_id").alias("node"), "text"), "node").join(
         used.select(F.col("doc_id").alias("near"), F.col("text").alias("near_text")), "near"
     )
-    checked = both.select("node", "near", "text", "near_text").mapInPandas(_aligned, "node long, near long, similarity double")
+    checked = both.select("node", "near", "text", "near_text").mapInPandas(_aligned(similarity), "node long, near long, similarity double")
     return stored(checked.filter(F.col("similarity") >= similarity).select("node", "near"), "near-links")
 
 
@@ -187,12 +190,19 @@ def _bucket_links(similarity: float):
     return run
 
 
-def _remaining_links(texts: DataFrame, distinct: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """Links between different groups among texts that share a sketch entry."""
+def _remaining_links(texts: DataFrame, distinct: DataFrame, labels: DataFrame, compared: DataFrame, similarity: float) -> DataFrame:
+    """Links between different groups among texts that share a sketch entry.
+
+    ``compared`` has the pairs (node, near), the greater first, that need no second look.
+    """
     members = distinct.select("node", F.explode("entries").alias("entry")).join(labels, "node")
-    # A bucket of two has been compared already.
-    open_ = members.groupBy("entry").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-    open_ = open_.filter("n > 2 AND low != high").select("entry", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    open_ = members.groupBy("entry").agg(
+        F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.max("node").alias("node"), F.min("node").alias("near")
+    )
+    # A bucket of two is left out only if just that pair has been compared.
+    known = compared.select("node", "near", F.lit(2).cast("long").alias("n"))
+    open_ = open_.filter("n > 1 AND low != high").join(known, ["node", "near", "n"], "left_anti")
+    open_ = open_.select("entry", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
     open_ = members.join(open_, "entry").checkpoint()
     used = texts.filter(may_hold(bitmap_of(open_, "node"), "doc_id")).select(F.col("doc_id").alias("node"), "text")
     side = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -248,7 +258,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     labels = distinct.select("node", F.col("node").alias("label"))
     labels = merged(labels, _verified(texts, pairs, similarity))
 
-    labels = merged(labels, _remaining_links(texts, distinct, labels, similarity))
+    labels = merged(labels, _remaining_links(texts, distinct, labels, pairs, similarity))
     named = sketched.join(distinct.select("text_key", "node"), "text_key").select("doc_id", "node")
     named = named.join(labels, "node").select("doc_id", F.col("label").alias("group_id"))
     sizes = named.groupBy("group_id").agg(F.count("*").alias("group_size"))

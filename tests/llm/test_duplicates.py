@@ -46,6 +46,17 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert found == {**dict.fromkeys(range(n + 1), 0), n + 1: n + 1, n + 2: n + 2, n + 3: n + 3, n + 4: n + 3, n + 5: n + 5, n + 6: n + 5}
 
 
+def test_near_copies_are_found_behind_a_partly_similar_text(spark):
+    rng = random.Random(5)
+    texts, expected = [], {}
+    for first in range(0, 60, 3):
+        base = words(rng, 300).split()
+        edited = [w if k % 100 else "changed" for k, w in enumerate(base)]
+        texts += [" ".join(base[:220]) + " " + words(rng, 80), " ".join(edited), " ".join(base)]
+        expected |= {first: first, first + 1: first + 1, first + 2: first + 1}
+    assert {r["doc_id"]: r["group_id"] for r in near_groups(table(spark, enumerate(texts))).collect()} == expected
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark):
     rng = random.Random(3)
     items = [words(rng, n) for n in (12, 40, 150)]
