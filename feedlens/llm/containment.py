@@ -3,12 +3,15 @@
 Benchmark items are short and documents long, so their plain similarity is near zero. Items
 are therefore parted by size, and for each size class documents are cut into overlapping
 windows little longer than its items. There a contained item makes up a fair share of the
-window, and some of 32 min-hashes agree. Every candidate is then checked by counting the item's
-five-word shingles in the window.
+window, and some of 32 min-hashes agree. Items of up to 16 shingles are looked up by a few exact
+shingles instead, so many that a match can't lack them all. Every candidate is then checked by
+counting the item's five-word shingles in the window. Items of fewer than five words are found
+as runs of words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +21,12 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.bitmaps import bitmap_of, held
 from feedlens.llm.tables import stored
-from feedlens.llm.words import mixed, shingle_hashes
+from feedlens.llm.words import SHINGLE_WORDS, mixed, shingle_hashes
 
 CONTAINMENT = 0.8
 # Item and window share at least a quarter of their shingles: all 32 differ in 1 of 10,000 cases.
 HASHES = 32
-SMALLEST_CLASS = 4  # items of up to 2**4 shingles
+SMALLEST_CLASS = 4  # items of up to 2**4 shingles, found by exact shingles
 _FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _TEXTS_AT_ONCE = 16
 
@@ -49,7 +52,8 @@ def _starts(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.n
 def _windows(texts: list[np.ndarray], classes: list[int], bitmap: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each window with a hash that an item may have: its text, those hashes, its shingles.
 
-    A block is half a class's bound; an item lies within three blocks in a row, the window. One
+    For the smallest class a window reaches equally far to both sides of a shingle. For others a
+    block is half a class's bound; an item lies within three blocks in a row, the window. One
     more block on either side is handed on, for items that edits have stretched.
     """
     counts = np.array([len(x) for x in texts])
@@ -58,13 +62,20 @@ def _windows(texts: list[np.ndarray], classes: list[int], bitmap: np.ndarray) ->
     values = np.concatenate(texts)
     ends = np.cumsum(counts)
     size = 1 << (SMALLEST_CLASS - 1)
+    if SMALLEST_CLASS in classes:
+        owner = np.repeat(np.arange(len(texts)), counts)
+        for i in np.flatnonzero(held(bitmap, values)):
+            end = ends[owner[i]]
+            start = max(i - 4 * size, end - counts[owner[i]])
+            yield owner[i], values[i : i + 1].astype(np.int64), values[start : min(i + 4 * size + 1, end)].astype(np.int64)
+    if max(classes) <= SMALLEST_CLASS:
+        return
     at, text, counts = _starts(counts, size)
     minima = np.minimum.reduceat(values * _FACTORS[:, None], at, axis=1)
-    for level in range(SMALLEST_CLASS, max(classes) + 1):
-        if level > SMALLEST_CLASS:
-            size *= 2
-            merged, text, counts = _starts(counts, 2)
-            minima, at = np.minimum.reduceat(minima, merged, axis=1), at[merged]
+    for level in range(SMALLEST_CLASS + 1, max(classes) + 1):
+        size *= 2
+        merged, text, counts = _starts(counts, 2)
+        minima, at = np.minimum.reduceat(minima, merged, axis=1), at[merged]
         if level not in classes:
             continue
         window = minima.copy()
@@ -79,16 +90,35 @@ def _windows(texts: list[np.ndarray], classes: list[int], bitmap: np.ndarray) ->
             yield text[i], keys[found[:, i], i].astype(np.int64), values[start:end].astype(np.int64)
 
 
-def _item_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for item, shingles in zip(batch["item_id"], shingle_hashes(batch["text"].tolist()), strict=True):
-            if len(shingles):
-                level = size_class(len(shingles))
-                keys = _keys((shingles * _FACTORS[:, None]).min(axis=1, keepdims=True), level)
-                own = np.unique(shingles).astype(np.int64)
-                rows += [(item, level, int(k), own) for k in keys[:, 0].astype(np.int64)]
-        yield pd.DataFrame(rows, columns=["item_id", "size_class", "key", "item"])
+def _word_runs(texts: list[str], sizes: list[int], bitmap: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text the runs of so many words that may be an item."""
+    for size in sizes:
+        for n, runs in enumerate(shingle_hashes(texts, size)):
+            found = np.unique(runs[held(bitmap, runs)])
+            if len(found):
+                yield n, found.astype(np.int64)
+
+
+def _item_keys(containment: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, texts = [], batch["text"].tolist()
+            for item, words, shingles in zip(batch["item_id"], shingle_hashes(texts, 1), shingle_hashes(texts), strict=True):
+                if not len(shingles):
+                    continue
+                own = np.unique(shingles)
+                if len(words) < SHINGLE_WORDS:
+                    level, keys = -len(words), own
+                elif (level := size_class(len(shingles))) == SMALLEST_CLASS:
+                    # A match may lack all but the needed shingles, so one more than that is looked up.
+                    needed = max(1, math.ceil(containment * len(own) - 1e-9))
+                    keys = own[: len(own) - needed + 1]
+                else:
+                    keys = _keys((shingles * _FACTORS[:, None]).min(axis=1, keepdims=True), level)[:, 0]
+                rows += [(item, level, int(k), own.astype(np.int64)) for k in keys.astype(np.int64)]
+            yield pd.DataFrame(rows, columns=["item_id", "size_class", "key", "item"])
+
+    return run
 
 
 def benchmark_matches(
@@ -97,25 +127,28 @@ def benchmark_matches(
     """Pairs (``doc_id``, ``item_id``) where a document holds at least that share of an item's
     five-word shingles in one place, with the ``containment`` found.
 
-    ``benchmark`` has ``item_id`` and ``text``. An item of fewer than five words only matches a
-    text of just those words; empty and null texts match nothing. Repeated items with one id
+    ``benchmark`` has ``item_id`` and ``text``. An item of fewer than five words matches
+    every text with just those words in a row; empty and null texts match nothing. Repeated items with one id
     give one pair. Rows without an id are not searched. A table without rows gives no pairs. Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").filter("item_id IS NOT NULL AND text IS NOT NULL")
-    items = stored(items.mapInPandas(_item_keys, "item_id long, size_class int, key long, item array<long>"), "item-keys")
+    items = stored(items.mapInPandas(_item_keys(containment), "item_id long, size_class int, key long, item array<long>"), "item-keys")
     classes = [r["size_class"] for r in items.select("size_class").distinct().collect()]
+    # Classes below zero are the numbers of words of items too short for a shingle.
+    runs, classes = [-c for c in classes if c < 0], [c for c in classes if c > 0]
     bitmap = np.frombuffer(bitmap_of(items, "key"), np.uint8)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches if classes else ():
-            ids, rows, waiting = batch["doc_id"].tolist(), [], []
+        for batch in batches if classes or runs else ():
+            ids, texts, waiting = batch["doc_id"].tolist(), batch["text"].tolist(), []
+            rows = [(ids[n], found, found) for n, found in _word_runs(texts, runs, bitmap)]
 
             def flush(upto: int) -> None:
                 first = upto - len(waiting)
                 rows.extend((ids[first + t], keys, shingles) for t, keys, shingles in _windows(waiting, classes, bitmap))
                 waiting.clear()
 
-            for n, shingles in enumerate(shingle_hashes(batch["text"].tolist()), 1):
+            for n, shingles in enumerate(shingle_hashes(texts) if classes else (), 1):
                 waiting.append(shingles)
                 if len(waiting) == _TEXTS_AT_ONCE or n == len(ids):
                     flush(n)

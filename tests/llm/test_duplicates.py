@@ -68,6 +68,17 @@ def test_benchmark_items_are_found_inside_long_documents(spark):
     assert len(found) == 4 and all(r["containment"] == 1 for r in found)
 
 
+def test_short_benchmark_items_are_found_inside_long_documents(spark):
+    rng = random.Random(6)
+    items = [words(rng, n) for n in range(1, 9) for _ in range(40)]
+    docs = [words(rng, 300 + n % 24) + f" {item}. " + words(rng, 300) for n, item in enumerate(items)]
+    benchmark = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    found = benchmark_matches(table(spark, enumerate(docs)), benchmark).collect()
+    held = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if f" {item} " in f" {doc.replace('.', '')} "}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == held
+    assert held >= {(n, n) for n in range(len(items))}
+
+
 def brute_repeats(rows, size=100):
     seen, out = set(), {}
     for i, text in sorted(rows):
