@@ -1,9 +1,10 @@
 """Conversations from messages that quote what they answer.
 
 Mail and forum archives often keep no reply links, only quoted text. Lines that start with
-``>`` are parsed into quote levels; the passage at the first level is hashed and joined to the
-latest earlier message that said just that. Following the links up gives each message its
-conversation and depth, and the quotes themselves are taken out.
+``>`` are parsed into quote levels. Every unbroken passage is hashed as a whole, by paragraph
+and by line, and each hash is joined to the latest earlier message that said just that, so a
+quote of a part is found as well as one of a whole message. Following the links up gives each
+message its conversation and depth, and the quotes themselves are taken out.
 """
 
 from __future__ import annotations
@@ -11,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.llm.tables import stored
+
 # Messages with one text are searched in stretches of about this many, each in its own task.
 STRETCH = 100_000
 _MARKS = r"^(?:\s{0,3}>)+"
+# Signs that part the passages of a text, and a passage's level from its words.
+_PASSAGE, _WORDS = "\x01", "\x02"
 
 
 def quote_level(line: Column) -> Column:
@@ -21,43 +26,79 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"[^>]", ""))
 
 
-def passage(text: Column, level: int) -> Column:
-    """The lines of ``text`` at one quote level, without their marks."""
-    lines = F.filter(F.split(text, "\n"), lambda line: quote_level(line) == level)
-    return F.trim(F.array_join(F.transform(lines, lambda line: F.regexp_replace(line, _MARKS + " ?", "")), "\n"))
+def parsed_lines(text: Column) -> Column:
+    """The lines of ``text`` with their quote ``level`` and their ``words`` without marks."""
+    return F.transform(
+        F.split(text, "\n"),
+        lambda line: F.struct(quote_level(line).alias("level"), F.regexp_replace(line, _MARKS + " ?", "").alias("words")),
+    )
+
+
+def at_level(lines: Column, level: int) -> Column:
+    """All parsed lines of one quote level as a text."""
+    return F.trim(F.array_join(F.transform(F.filter(lines, lambda line: line["level"] == level), lambda line: line["words"]), "\n"))
+
+
+def pieces(lines: Column) -> Column:
+    """What parsed lines say at each ``level``, as ``words`` regardless of case and white space.
 
+    These are the unbroken passages, their paragraphs and their lines, and for a message's own
+    text and its first level also all lines together.
+    """
+
+    def joined(line: Column, i: Column) -> Column:
+        begins = (i == 0) | (line["level"] != F.get(lines, i - 1)["level"])
+        start = F.concat(F.lit(_PASSAGE), line["level"].cast("string"), F.lit(_WORDS))
+        return F.concat(F.when(begins, start).otherwise(""), F.translate(line["words"], _PASSAGE + _WORDS, "  "))
+
+    def parts(passage: Column) -> Column:
+        level, words = F.substring_index(passage, _WORDS, 1), F.substring_index(passage, _WORDS, -1)
+        every = F.concat(F.array(words), F.split(words, r"\n\s*\n"), F.split(words, "\n"))
+        return F.transform(every, lambda part: piece(level, part))
 
-def passage_hash(text: Column) -> Column:
-    """Hash of a passage regardless of case and white space; null for an empty one."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain != "", F.sha2(plain, 256))
+    def piece(level: Column, words: Column) -> Column:
+        return F.struct(level.alias("level"), F.trim(F.regexp_replace(F.lower(words), r"\s+", " ")).alias("words"))
+
+    passages = F.filter(F.split(F.array_join(F.transform(lines, joined), "\n"), _PASSAGE), lambda passage: passage != "")
+    whole = [piece(F.lit(str(n)), F.translate(at_level(lines, n), _PASSAGE + _WORDS, "  ")) for n in (0, 1)]
+    return F.filter(F.array_distinct(F.concat(F.flatten(F.transform(passages, parts)), F.array(*whole))), lambda p: p["words"] != "")
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """``message_id`` and ``reply_to`` for messages whose quote is found.
+    """``message_id`` and ``reply_to`` for messages with a quote that is found.
 
-    ``messages`` has ``message_id``, growing with time, and the hashes ``said`` and ``quoted``.
-    Of several messages that said the same, the latest before the reply is linked. The search
-    runs in stretches of ids, so a phrase that everybody uses is spread over many tasks.
+    ``messages`` has ``message_id``, growing with time, and the parsed ``lines``. Of several
+    messages that said the same, the latest before the reply counts. A reply that quotes several
+    messages answers the one it quotes most of; deeper levels count if nothing above them is
+    found. The search runs in stretches of ids, so a phrase that everybody uses is spread over
+    many tasks.
     """
     span = messages.agg(F.min("message_id").alias("low"), F.max("message_id").alias("high"), F.count("*").alias("n")).first()
     width = max(1, -(-((span["high"] or 0) - (span["low"] or 0) + 1) // max(1, -(-span["n"] // STRETCH))))
     stretch = F.floor((F.col("message_id") - F.lit(span["low"] or 0)) / width).alias("stretch")
-    said = messages.select(F.col("said").alias("hash"), "message_id", F.lit(1).alias("is_said"), stretch)
-    asked = messages.select(F.col("quoted").alias("hash"), "message_id", F.lit(0).alias("is_said"), stretch)
-    every = said.unionByName(asked).filter("hash IS NOT NULL")
+    said = messages.select("message_id", F.explode(pieces(F.col("lines"))).alias("piece"))
+    every = said.select(
+        F.unhex(F.md5("piece.words")).alias("hash"),
+        "message_id",
+        F.col("piece.level").cast("int").alias("level"),
+        F.length("piece.words").alias("chars"),
+        stretch,
+    )
+    every = stored(every.withColumn("is_said", (F.col("level") == 0).cast("int")), "quoted-pieces")
     original = F.when(F.col("is_said") == 1, F.col("message_id"))
     # A reply sorts before what it says itself, so it never links to its own text.
     before = Window.partitionBy("hash", "stretch").orderBy("message_id", "is_said").rowsBetween(Window.unboundedPreceding, -1)
     near = every.withColumn("near", F.max(original).over(before)).filter("is_said = 0")
     latest = every.filter("is_said = 1").groupBy("hash", "stretch").agg(F.max("message_id").alias("last"))
     # Stretches without originals of a phrase still need the latest one before them.
-    needed = near.select("hash", "stretch").distinct().withColumn("last", F.lit(None).cast("long"))
+    needed = every.filter("is_said = 0").select("hash", "stretch").distinct().withColumn("last", F.lit(None).cast("long"))
     earlier = Window.partitionBy("hash").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = latest.unionByName(needed).groupBy("hash", "stretch").agg(F.max("last").alias("last"))
     carried = carried.select("hash", "stretch", F.max("last").over(earlier).alias("far"))
-    found = near.join(carried, ["hash", "stretch"], "left")
-    return found.select("message_id", F.coalesce("near", "far").alias("reply_to")).filter("reply_to IS NOT NULL").distinct()
+    found = near.join(carried, ["hash", "stretch"], "left").withColumn("reply_to", F.coalesce("near", "far")).filter("reply_to IS NOT NULL")
+    shares = found.groupBy("message_id", "level", "reply_to").agg(F.sum("chars").alias("chars"))
+    best = F.max(F.struct(-F.col("level"), "chars", "reply_to"))
+    return shares.groupBy("message_id").agg(best.alias("best")).select("message_id", F.col("best.reply_to").alias("reply_to"))
 
 
 def with_threads(links: DataFrame) -> DataFrame:
@@ -99,11 +140,11 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", role_col: s
     parsed = messages.select(
         F.col(id_col).cast("long").alias("message_id"),
         F.col(role_col).alias("role"),
-        passage(text, 0).alias("text"),
-        passage_hash(passage(text, 1)).alias("quoted"),
+        parsed_lines(text).alias("lines"),
     )
-    links = with_threads(reply_links(parsed.select("message_id", passage_hash(F.col("text")).alias("said"), "quoted")))
-    return parsed.join(links, "message_id", "left").select(
+    links = with_threads(reply_links(parsed.select("message_id", "lines")))
+    own = parsed.select("message_id", "role", at_level(F.col("lines"), 0).alias("text"))
+    return own.join(links, "message_id", "left").select(
         F.coalesce("thread_id", "message_id").alias("thread_id"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
         "message_id",

@@ -128,3 +128,19 @@ def test_quotations_become_threads(spark):
         7: (1, 1, 1, "No."),
     }
     assert link_quotations(messages.limit(0)).count() == 0
+
+
+def test_partial_several_and_deeper_quotes_are_linked(spark):
+    # A made-up exchange of messages.
+    texts = {
+        1: "Shall we meet?\nI am free on Monday.\n\nBring the plans\nand the keys.",
+        2: "The train is late.\nThanks",
+        3: "> I am free on Monday.\nSo am I.",
+        4: "> Bring the plans and the keys.\nI will.",
+        5: "> Thanks\n\n> Shall we meet?\n> I am free on Monday.\nYes to both.",
+        6: "> > The train is late.\n> words that nobody sent\nAgain?",
+        7: "> So am I.\nGood.\n> > I am free on Monday.\nNoted.",
+    }
+    messages = spark.createDataFrame([(i, "user", t) for i, t in texts.items()], "message_id long, role string, text string")
+    found = {r["message_id"]: (r["thread_id"], r["depth"], r["reply_to"]) for r in link_quotations(messages).collect()}
+    assert found == {1: (1, 0, None), 2: (2, 0, None), 3: (1, 1, 1), 4: (1, 1, 1), 5: (1, 1, 1), 6: (2, 1, 2), 7: (1, 2, 3)}
