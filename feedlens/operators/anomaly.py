@@ -9,6 +9,8 @@ holds one row per bucket, so its length depends on the time span, not on event v
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,9 +26,9 @@ MESSAGE_COLUMNS = ["users_messages", "messages"]
 # A verdict depends on this many buckets before its own: seven for the quartiles of a raw band,
 # which is averaged over three more.
 ROWS_BEFORE = 10
-# Bounds are rounded to this many places before the strict comparison, so that a value
-# lying exactly on a band edge is not flagged because of floating-point noise.
-BOUND_PLACES = 9
+# A value this close to a bound is not outside it, so that a value lying exactly on a band
+# edge is not flagged because of floating-point noise.
+BOUND_TOLERANCE = 1e-9
 
 
 def period_of(time: str = "time") -> Column:
@@ -123,9 +125,7 @@ def iqr_bounds(value: Column, w: Window, n: int = 7, a: float = 3.0) -> tuple[Co
 
 
 def _flag(value: Column, low: Column, up: Column) -> Column:
-    lo = F.bround(low, BOUND_PLACES)
-    hi = F.bround(up, BOUND_PLACES)
-    return F.coalesce((value < lo) | (value > hi), F.lit(False))
+    return F.coalesce((value < low - BOUND_TOLERANCE) | (value > up + BOUND_TOLERANCE), F.lit(False))
 
 
 def _smooth(col: str, w: Window, before: int, after: int) -> Column:
@@ -203,6 +203,52 @@ def alert_backtest(series: DataFrame, by: Sequence[str] = ("metric",)) -> DataFr
     return bands.where(F.col("sigma_anomaly") & F.col("iqr_anomaly")).select(*by, "period", *BAND_COLUMNS)
 
 
+def alert_precision(
+    series: DataFrame,
+    incidents: Sequence[tuple],
+    sigma_sizes: Sequence[int] = (5, 10),
+    iqr_sizes: Sequence[int] = (7, 14),
+    widths: Sequence[int] = (2, 3, 4),
+    names: Sequence[str] = METRICS,
+) -> DataFrame:
+    """How well the replayed alerts of each detector setting point at known incidents.
+
+    A setting is a number of rows for each detector and one width ``a`` for both; ``incidents``
+    are (start, end) in UTC, end exclusive. Per setting and metric: ``alerts``, ``hits`` (alerts
+    inside an incident), ``precision`` and ``incidents_found``. Bands are linear in ``a``, so
+    each window is computed once for all widths, and all settings are judged in one pass.
+    """
+    w = _series_window(("metric",))
+    v = F.col("value")
+    raw = series
+    for n in sigma_sizes:
+        low, up = sigma_bounds(v, w, n, 1.0)
+        raw = raw.withColumns({f"_s{n}": (low + up) / 2.0, f"_sd{n}": (up - low) / 2.0})
+    for n in iqr_sizes:
+        low, up = iqr_bounds(v, w, n, 0.0)
+        raw = raw.withColumns({f"_q{n}": low, f"_r{n}": up})
+    made = [c for c in raw.columns if c not in series.columns]
+    smooth = raw.select("metric", "period", "value", *[_smooth(c, w, int(c.lstrip("_sdqr")) // 2, 0).alias(c) for c in made])
+
+    settings = []
+    for s, q, a in itertools.product(sigma_sizes, iqr_sizes, widths):
+        centre, deviation, q1, q3 = (F.col(f"{c}{n}") for c, n in (("_s", s), ("_sd", s), ("_q", q), ("_r", q)))
+        both = _flag(v, centre - a * deviation, centre + a * deviation) & _flag(v, q1 - a * (q3 - q1), q3 + a * (q3 - q1))
+        settings.append(F.struct(F.lit(s).alias("sigma_n"), F.lit(q).alias("iqr_n"), F.lit(a).alias("a"), both.alias("alert")))
+    judged = smooth.select("metric", "period", F.explode(F.array(*settings)).alias("s")).select("metric", "period", "s.*")
+
+    keys = ["sigma_n", "iqr_n", "a", "metric"]
+    inside = [F.col("alert") & in_range(lo, hi, "period") for lo, hi in incidents]
+    hit = functools.reduce(lambda x, y: x | y, inside, F.lit(False))
+    found = [F.coalesce(F.bool_or(i), F.lit(False)).cast("long") for i in inside]
+    counts = judged.groupBy(*keys).agg(
+        F.count_if("alert").alias("alerts"), F.count_if(hit).alias("hits"), sum(found, F.lit(0).cast("long")).alias("incidents_found")
+    )
+    every = series.sparkSession.createDataFrame(list(itertools.product(sigma_sizes, iqr_sizes, widths, names)), "sigma_n int, iqr_n int, a int, metric string")
+    filled = every.join(counts, keys, "left").select(*keys, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("alerts", "hits", "incidents_found")])
+    return filled.select(*keys, "alerts", "hits", ratio("hits", "alerts").alias("precision"), "incidents_found")
+
+
 def unbroken_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """(metric, period, value, silent) for every bucket from the first one with rows in either log
     up to the last one, which may still be open and is left out.

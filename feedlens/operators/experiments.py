@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import in_days, likes, ratio, views
 from feedlens.functions.draws import hashed_uniform, poisson_from_uniform
-from feedlens.operators.significance import compare, welch_ttest
+from feedlens.operators.distributions import histograms
+from feedlens.operators.significance import compare, welch_of_moments, welch_ttest
+
+SEGMENTS = ("os", "gender", "age", "country", "source")
 
 
 def user_ctr(feed: DataFrame, start, end, groups: Sequence[int] | None = None) -> DataFrame:
@@ -96,12 +99,15 @@ def bucket_ctr(units: DataFrame, buckets: int = 50) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, value: str, group: str = "exp_group", bins: int = 50) -> DataFrame:
+def histogram(df: DataFrame, value: str, group: str = "exp_group", bins: int | None = 50) -> DataFrame:
     """Equal-width bin counts per group on edges shared by all groups, empty bins included.
 
     Bin b covers [lo + (b-1)w, lo + bw); the maximum belongs to the last bin. If every
-    value is equal there is one bin with equal edges.
+    value is equal there is one bin with equal edges. Without ``bins`` their number follows
+    from the values.
     """
+    if bins is None:
+        return histograms(df.withColumn("_all", F.lit(0)), ["_all"], value, [group]).drop("_all")
     vals = df.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_x"))
     per_group = vals.groupBy(group).agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
     everyone = Window.partitionBy()
@@ -149,6 +155,66 @@ def bootstrap_diff(replicates: DataFrame, control: int, treatment: int) -> DataF
     )
 
 
+def profiled_units(feed: DataFrame, start, end, groups: Sequence[int]) -> DataFrame:
+    """Likes and views per (exp_group, user_id) with the profile of the unit's earliest row.
+
+    All five profile columns come from one row; ties in time go to the largest profile, compared
+    column by column with NULL lowest. Raw rows are hashed down to one per profile first.
+    """
+    rows = feed.where(in_days(start, end) & F.col("exp_group").isin(list(groups)))
+    profiles = rows.groupBy("exp_group", "user_id", *SEGMENTS).agg(F.min("time").alias("_first"), likes(), views())
+    earliest = F.max(F.struct((-F.unix_micros("_first")).alias("_age"), *SEGMENTS)).alias("_p")
+    units = profiles.groupBy("exp_group", "user_id").agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"), earliest)
+    return units.select("exp_group", "user_id", "likes", "views", *[F.col(f"_p.{c}").alias(c) for c in SEGMENTS])
+
+
+def effect_by_segment(units: DataFrame, control: int, treatment: int) -> DataFrame:
+    """The effect of an experiment on the users of each profile value.
+
+    Per dimension and value (NULL is ``unknown``): units and pooled CTR of both groups, the lift in
+    percent, and Welch's test of linearized likes against the control CTR of the same users.
+    Linearized likes are a linear function of likes and views, so their mean and variance follow
+    from those of likes and views: all segments are tested in one aggregation, whose shuffle
+    carries one row per segment and task. A variance under 1e-12 counts as 0.
+    """
+    segment = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("dimension"), F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias("dimension_value")) for c in SEGMENTS
+    ]))
+    pair = units.where(F.col("exp_group").isin(control, treatment))
+    rows = pair.select("exp_group", F.col("likes").cast("double").alias("l"), F.col("views").cast("double").alias("v"), segment.alias("s"))
+    sides = {"control": F.col("exp_group") == control, "treatment": F.col("exp_group") == treatment}
+    moments = rows.groupBy("s.dimension", "s.dimension_value").agg(*[
+        figure.alias(f"{side}_{name}")
+        for side, here in sides.items()
+        for l, v in [(F.when(here, F.col("l")), F.when(here, F.col("v")))]
+        for name, figure in {
+            "n": F.count(l), "likes": F.sum(l), "views": F.sum(v), "ll": F.var_samp(l), "vv": F.var_samp(v), "lv": F.covar_samp(l, v),
+        }.items()
+    ])
+
+    g = F.col("control_ctr")
+    rated = moments.withColumns({f"{side}_ctr": ratio(f"{side}_likes", f"{side}_views") for side in sides})
+    for side in sides:
+        likes_, views_, n = F.col(f"{side}_likes"), F.col(f"{side}_views"), F.col(f"{side}_n")
+        variance = F.col(f"{side}_ll") + g * g * F.col(f"{side}_vv") - 2.0 * g * F.col(f"{side}_lv")
+        rated = rated.withColumns({
+            f"{side}_mean": F.try_divide(likes_ - g * views_, n),
+            "_v" + side[0]: F.when(variance < 1e-12, 0.0).otherwise(variance),
+        })
+    keys = ["dimension", "dimension_value", "control_ctr", "treatment_ctr"]
+    tested = welch_of_moments(rated, keys)
+    return tested.select(
+        "dimension",
+        "dimension_value",
+        F.col("control_n").alias("control_users"),
+        F.col("treatment_n").alias("treatment_users"),
+        "control_ctr",
+        "treatment_ctr",
+        (100.0 * (ratio("treatment_ctr", "control_ctr") - 1.0)).alias("lift_pct"),
+        "p_value",
+    )
+
+
 def dense_index(df: DataFrame, group: str, order: str, slices: int = 256) -> DataFrame:
     """Number the rows of each group 0..N-1 without a whole-group task.
 

@@ -21,6 +21,21 @@ def _tested(df: DataFrame, value: str, group: str, control, treatment) -> DataFr
     return df.where(F.col(value).isNotNull() & F.col(group).isin(control, treatment))
 
 
+def welch_of_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Welch's test from (by..., control_n, treatment_n, control_mean, treatment_mean, _vc, _vt),
+    the last two being the sample variances."""
+    ec = F.col("_vc") / F.col("control_n")
+    et = F.col("_vt") / F.col("treatment_n")
+    valid = (F.col("control_n") >= 2) & (F.col("treatment_n") >= 2) & ~((F.col("_vc") == 0) & (F.col("_vt") == 0))
+    t = F.when(valid, (F.col("control_mean") - F.col("treatment_mean")) / F.sqrt(ec + et))
+    dof = F.when(
+        valid,
+        (ec + et) * (ec + et) / (ec * ec / (F.col("control_n") - 1) + et * et / (F.col("treatment_n") - 1)),
+    )
+    out = moments.select(*by, "control_n", "treatment_n", "control_mean", "treatment_mean", t.alias("t"), dof.alias("dof"))
+    return out.withColumn("p_value", student_t_two_sided(F.col("t"), F.col("dof")))
+
+
 def welch_ttest(df: DataFrame, value: str, group: str, control, treatment, by: Sequence[str] = ()) -> DataFrame:
     """Two-sided Welch t-test of ``value`` between two groups, control first.
 
@@ -41,16 +56,7 @@ def welch_ttest(df: DataFrame, value: str, group: str, control, treatment, by: S
         F.var_samp(F.when(is_c, v)).alias("_vc"),
         F.var_samp(F.when(is_t, v)).alias("_vt"),
     )
-    ec = F.col("_vc") / F.col("control_n")
-    et = F.col("_vt") / F.col("treatment_n")
-    valid = (F.col("control_n") >= 2) & (F.col("treatment_n") >= 2) & ~((F.col("_vc") == 0) & (F.col("_vt") == 0))
-    t = F.when(valid, (F.col("control_mean") - F.col("treatment_mean")) / F.sqrt(ec + et))
-    dof = F.when(
-        valid,
-        (ec + et) * (ec + et) / (ec * ec / (F.col("control_n") - 1) + et * et / (F.col("treatment_n") - 1)),
-    )
-    out = agg.select(*by, "control_n", "treatment_n", "control_mean", "treatment_mean", t.alias("t"), dof.alias("dof"))
-    return out.withColumn("p_value", student_t_two_sided(F.col("t"), F.col("dof")))
+    return welch_of_moments(agg, by)
 
 
 def mann_whitney(df: DataFrame, value: str, group: str, control, treatment, by: Sequence[str] = (), slices: int | None = None) -> DataFrame:

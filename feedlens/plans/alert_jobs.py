@@ -12,6 +12,12 @@ from feedlens.sources import sinks
 from feedlens.sources.logs import Logs, read_outbox, table_path
 
 AS_OF = "2024-06-22 19:45:00"
+# Known incidents (UTC, end exclusive): a feed outage, a burst on one post, a jump in new ad users.
+INCIDENTS = (
+    ("2024-06-20 13:00:00", "2024-06-20 13:45:00"),
+    ("2024-06-22 19:30:00", "2024-06-22 19:45:00"),
+    ("2024-06-12 00:00:00", "2024-06-13 00:00:00"),
+)
 
 
 def feed_bucket_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -78,6 +84,12 @@ def alert_backtest_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.alert_backtest(series, by=("os", "metric"))
 
 
+def alert_precision_by_metric(spark: SparkSession, data_dir: str, incidents=INCIDENTS) -> DataFrame:
+    """Share of replayed alerts per metric that fall on known incidents, for twelve detector settings."""
+    logs = Logs.load(spark, data_dir)
+    return anomaly.alert_precision(anomaly.to_long(anomaly.bucket_metrics(logs.feed, logs.messages)), incidents)
+
+
 def outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule replayed over every bucket, so that a log that falls silent raises an alert."""
     logs = Logs.load(spark, data_dir)

@@ -46,35 +46,35 @@ def _long(metrics_sql: str, keys: str = "period") -> str:
     )
 
 
-def _bands(series_sql: str, part: str = "metric") -> str:
-    """Raw sigma (n 5) and IQR (n 7) bands of previous rows, then causal smoothing."""
+def _bands(series_sql: str, part: str = "metric", s: int = 5, q: int = 7, a: int = 3) -> str:
+    """Raw sigma (``s`` rows) and IQR (``q`` rows) bands of previous rows, then causal smoothing."""
     w = f"PARTITION BY {part} ORDER BY period"
     return f"""
 raw AS (
   SELECT *,
-    CASE WHEN count(value) OVER ({w} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) = 5 THEN
-      avg(value) OVER ({w} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
-      - 3 * stddev_samp(value) OVER ({w} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) END AS s_lo,
-    CASE WHEN count(value) OVER ({w} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) = 5 THEN
-      avg(value) OVER ({w} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
-      + 3 * stddev_samp(value) OVER ({w} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) END AS s_hi,
-    CASE WHEN count(value) OVER ({w} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7 THEN
-      quantile_cont(value, 0.25) OVER ({w} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS q1,
-    CASE WHEN count(value) OVER ({w} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7 THEN
-      quantile_cont(value, 0.75) OVER ({w} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS q3
+    CASE WHEN count(value) OVER ({w} ROWS BETWEEN {s} PRECEDING AND 1 PRECEDING) = {s} THEN
+      avg(value) OVER ({w} ROWS BETWEEN {s} PRECEDING AND 1 PRECEDING)
+      - {a} * stddev_samp(value) OVER ({w} ROWS BETWEEN {s} PRECEDING AND 1 PRECEDING) END AS s_lo,
+    CASE WHEN count(value) OVER ({w} ROWS BETWEEN {s} PRECEDING AND 1 PRECEDING) = {s} THEN
+      avg(value) OVER ({w} ROWS BETWEEN {s} PRECEDING AND 1 PRECEDING)
+      + {a} * stddev_samp(value) OVER ({w} ROWS BETWEEN {s} PRECEDING AND 1 PRECEDING) END AS s_hi,
+    CASE WHEN count(value) OVER ({w} ROWS BETWEEN {q} PRECEDING AND 1 PRECEDING) = {q} THEN
+      quantile_cont(value, 0.25) OVER ({w} ROWS BETWEEN {q} PRECEDING AND 1 PRECEDING) END AS q1,
+    CASE WHEN count(value) OVER ({w} ROWS BETWEEN {q} PRECEDING AND 1 PRECEDING) = {q} THEN
+      quantile_cont(value, 0.75) OVER ({w} ROWS BETWEEN {q} PRECEDING AND 1 PRECEDING) END AS q3
   FROM ({series_sql})),
 bands AS (
   SELECT *,
-    avg(s_lo) OVER ({w} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS sigma_low,
-    avg(s_hi) OVER ({w} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS sigma_up,
-    avg(q1 - 3 * (q3 - q1)) OVER ({w} ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS iqr_low,
-    avg(q3 + 3 * (q3 - q1)) OVER ({w} ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS iqr_up,
+    avg(s_lo) OVER ({w} ROWS BETWEEN {s // 2} PRECEDING AND CURRENT ROW) AS sigma_low,
+    avg(s_hi) OVER ({w} ROWS BETWEEN {s // 2} PRECEDING AND CURRENT ROW) AS sigma_up,
+    avg(q1 - {a} * (q3 - q1)) OVER ({w} ROWS BETWEEN {q // 2} PRECEDING AND CURRENT ROW) AS iqr_low,
+    avg(q3 + {a} * (q3 - q1)) OVER ({w} ROWS BETWEEN {q // 2} PRECEDING AND CURRENT ROW) AS iqr_up,
     max(period) OVER (PARTITION BY {part}) AS last_period
   FROM raw),
 flagged AS (
   SELECT *,
-    coalesce(value < round_even(sigma_low, 9) OR value > round_even(sigma_up, 9), false) AS sigma_anomaly,
-    coalesce(value < round_even(iqr_low, 9) OR value > round_even(iqr_up, 9), false) AS iqr_anomaly
+    coalesce(value < sigma_low - 1e-9 OR value > sigma_up + 1e-9, false) AS sigma_anomaly,
+    coalesce(value < iqr_low - 1e-9 OR value > iqr_up + 1e-9, false) AS iqr_anomaly
   FROM bands)
 """
 
@@ -112,3 +112,21 @@ FROM ({_OS_FEED}) f JOIN ({_OS_MSG}) m ON f.os = m.os AND f.period = m.period"""
 
 ALERT_BACKTEST_BY_OS_SQL = f"""WITH {_bands(_long(_OS_JOINED, "os, period"), "os, metric")}
 SELECT os, metric, period, value, sigma_low, sigma_up, iqr_low, iqr_up FROM flagged WHERE sigma_anomaly AND iqr_anomaly"""
+
+_WHOLE_LOG = _long(_joined("time IS NOT NULL"))
+_INCIDENTS = """incidents AS (SELECT * FROM (VALUES
+  (1, TIMESTAMP '2024-06-20 13:00:00', TIMESTAMP '2024-06-20 13:45:00'),
+  (2, TIMESTAMP '2024-06-22 19:30:00', TIMESTAMP '2024-06-22 19:45:00'),
+  (3, TIMESTAMP '2024-06-12 00:00:00', TIMESTAMP '2024-06-13 00:00:00')) AS t(incident, lo, hi))"""
+
+
+def _precision(s: int, q: int, a: int) -> str:
+    return f"""(WITH {_bands(_WHOLE_LOG, s=s, q=q, a=a)}, {_INCIDENTS},
+names AS (SELECT unnest(['users_feed', 'views', 'likes', 'ctr', 'users_messages', 'messages']) AS metric),
+alerts AS (SELECT metric, period, incident FROM flagged LEFT JOIN incidents ON period >= lo AND period < hi WHERE sigma_anomaly AND iqr_anomaly)
+SELECT {s} AS sigma_n, {q} AS iqr_n, {a} AS a, metric, count(period) AS alerts, count(incident) AS hits,
+       CASE WHEN count(period) > 0 THEN count(incident) / count(period) END AS precision, count(DISTINCT incident) AS incidents_found
+FROM names LEFT JOIN alerts USING (metric) GROUP BY ALL)"""
+
+
+ALERT_PRECISION_BY_METRIC_SQL = " UNION ALL ".join(_precision(s, q, a) for s in (5, 10) for q in (7, 14) for a in (2, 3, 4))

@@ -11,10 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.columns import as_date
-from feedlens.operators import etl
+from feedlens.operators import etl, quality
 from feedlens.session import run_dir, use_utc
 from feedlens.sources import ingest, sinks
-from feedlens.sources.logs import Logs, read_dimension_table, read_profile_snapshot, table_path
+from feedlens.sources.logs import Logs, read_dimension_table, read_feed, read_messages, read_profile_snapshot, table_path
 
 DAY = "2024-06-20"
 
@@ -125,6 +125,21 @@ def dimension_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.audit_cube(stored, etl.daily_cube(logs.feed, logs.messages))
 
 
+def log_quality_audit(
+    spark: SparkSession, data_dir: str | None, feed_table: str = "feed_actions", message_table: str = "message_actions"
+) -> DataFrame:
+    """Rows of each log and day that are repeated, incomplete or inconsistent with other rows.
+
+    Both logs are read from the catalog by name. With a folder, its tables are first registered
+    under these names as temporary views of the session; without one, the catalog must hold them.
+    """
+    use_utc(spark)
+    if data_dir is not None:
+        for name in (feed_table, message_table):
+            spark.read.parquet(table_path(data_dir, name)).createOrReplaceTempView(name)
+    return quality.log_quality(read_feed(spark, feed_table, "table"), read_messages(spark, message_table, "table"))
+
+
 def event_log_ingest(spark: SparkSession, data_dir: str, target: str | None = None, batch: str | None = None) -> DataFrame:
     """Validate a batch of both logs into partitioned tables and a quarantine; returns row
     counts per (log, event_date, status) of all batches in ``target``."""

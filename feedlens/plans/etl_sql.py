@@ -142,3 +142,30 @@ QUALIFY row_number() OVER (
     ORDER BY last_time DESC NULLS LAST, os DESC NULLS LAST, gender DESC NULLS LAST, age DESC NULLS LAST
 ) = 1
 """
+
+LOG_QUALITY_AUDIT_SQL = f"""
+WITH f AS (SELECT *, {D} AS d FROM feed_actions), m AS (SELECT *, {D} AS d FROM message_actions),
+views AS (SELECT user_id, post_id, min(time) AS first_view FROM f WHERE action = 'view' GROUP BY 1, 2),
+acting AS (SELECT user_id FROM f UNION SELECT user_id FROM m),
+feed_days AS (
+  SELECT d, count(*) AS total,
+         count(*) FILTER (WHERE os IS NULL OR gender IS NULL OR age IS NULL OR country IS NULL OR source IS NULL) AS incomplete_profile,
+         count(*) FILTER (WHERE action NOT IN ('view', 'like')) AS unknown_action,
+         count(*) FILTER (WHERE action = 'like' AND (first_view IS NULL OR first_view > time)) AS like_without_view
+  FROM f LEFT JOIN views USING (user_id, post_id) GROUP BY 1),
+message_days AS (
+  SELECT d, count(*) AS total,
+         count(*) FILTER (WHERE os IS NULL OR gender IS NULL OR age IS NULL OR country IS NULL OR source IS NULL) AS incomplete_profile,
+         count(*) FILTER (WHERE m.user_id = reciever_id) AS self_message,
+         count(*) FILTER (WHERE a.user_id IS NULL) AS unknown_receiver
+  FROM m LEFT JOIN acting a ON a.user_id = reciever_id GROUP BY 1),
+feed_repeats AS (SELECT d, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM f) GROUP BY 1),
+message_repeats AS (SELECT d, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM m) GROUP BY 1)
+SELECT 'feed' AS log, d AS event_date, unnest(['repeated', 'incomplete_profile', 'unknown_action', 'like_without_view']) AS check_name,
+       total, unnest([total - distinct_rows, incomplete_profile, unknown_action, like_without_view]) AS failing
+FROM feed_days JOIN feed_repeats USING (d)
+UNION ALL
+SELECT 'messages', d, unnest(['repeated', 'incomplete_profile', 'self_message', 'unknown_receiver']),
+       total, unnest([total - distinct_rows, incomplete_profile, self_message, unknown_receiver])
+FROM message_days JOIN message_repeats USING (d)
+"""

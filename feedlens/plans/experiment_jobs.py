@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import experiments, significance
+from feedlens.operators import distributions, experiments, significance
 from feedlens.sources.logs import Logs
 
 WEEK = ("2024-06-10", "2024-06-16")
@@ -105,3 +105,27 @@ def ab_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_test_battery(spark: SparkSession, data_dir: str, control: int = 1, treatment: int = 2, alpha: float = 5.0, buckets: int = 50) -> DataFrame:
     return experiments.test_battery(_units(spark, data_dir, WEEK, (control, treatment)).cache(), control, treatment, alpha, buckets)
+
+
+def treatment_effect_by_segment(spark: SparkSession, data_dir: str, control: int = 1, treatment: int = 2, dates=WEEK) -> DataFrame:
+    """Which users an experiment moved: its effect per os, gender, age, country and traffic source."""
+    units = experiments.profiled_units(Logs.load(spark, data_dir).feed, dates[0], dates[1], (control, treatment))
+    return experiments.effect_by_segment(units, control, treatment)
+
+
+def experiment_distributions(spark: SparkSession, data_dir: str, bins: int = 50, alpha: float = 5.0) -> DataFrame:
+    """Data of the distribution charts: CTR of the A/A groups with automatic bins, smoothed CTR on
+    each group's own edges, and linearized likes of both experiments."""
+    def chart(name: str, df: DataFrame, value: str, own_edges: bool = False) -> DataFrame:
+        scale = F.col("exp_group") if own_edges else F.lit(-1)
+        return df.select(F.lit(name).alias("chart"), scale.alias("scale"), "exp_group", F.col(value).alias("value"))
+
+    week = _units(spark, data_dir).cache()
+    values = (
+        chart("aa_ctr", _units(spark, data_dir, AA_WEEK, (2, 3)), "ctr")
+        .unionByName(chart("smoothed_ctr", experiments.smoothed_ctr(week.where("exp_group IN (1, 2)"), alpha), "smoothed_ctr", own_edges=True))
+        .unionByName(chart("linearized_0_3", experiments.linearize(week, 0, 3), "linearized_likes"))
+        .unionByName(chart("linearized_1_2", experiments.linearize(week, 1, 2), "linearized_likes"))
+    )
+    fixed = F.when(F.col("chart") != "aa_ctr", bins)
+    return distributions.histograms(values, ["chart", "scale"], "value", ["exp_group"], fixed).drop("scale")

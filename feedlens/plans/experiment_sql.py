@@ -48,3 +48,43 @@ EXPERIMENT_DAILY_CTR_SQL = f"""SELECT {D} AS date, exp_group, count(DISTINCT use
        CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
             ELSE count(*) FILTER (WHERE action = 'like') / count(*) FILTER (WHERE action = 'view') END AS global_ctr
 FROM feed_actions WHERE {D} {WEEK} AND exp_group IN (0, 1, 2, 3) GROUP BY 1, 2"""
+
+AA_UNITS = units("2, 3").replace(WEEK, "BETWEEN DATE '2024-06-03' AND DATE '2024-06-09'")
+
+EXPERIMENT_DISTRIBUTIONS_SQL = f"""
+WITH u AS ({units("0, 1, 2, 3")}), aa AS ({AA_UNITS}),
+g AS (SELECT exp_group, CASE WHEN sum(views) > 0 THEN sum(likes) / sum(views) END AS g FROM u GROUP BY 1),
+v AS (
+  SELECT 'aa_ctr' AS chart, -1 AS scale, exp_group, ctr AS x FROM aa WHERE ctr IS NOT NULL
+  UNION ALL SELECT 'smoothed_ctr', exp_group, exp_group, (likes + 5 * g) / (views + 5) FROM u JOIN g USING (exp_group)
+            WHERE exp_group IN (1, 2) AND g IS NOT NULL
+  UNION ALL SELECT 'linearized_0_3', -1, u.exp_group, likes - g * views FROM u JOIN g ON g.exp_group = 0
+            WHERE u.exp_group IN (0, 3) AND g IS NOT NULL
+  UNION ALL SELECT 'linearized_1_2', -1, u.exp_group, likes - g * views FROM u JOIN g ON g.exp_group = 1
+            WHERE u.exp_group IN (1, 2) AND g IS NOT NULL),
+s AS (SELECT chart, scale, min(x) AS lo, max(x) AS hi, count(*) AS n, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr FROM v GROUP BY 1, 2),
+e AS (SELECT chart, scale, lo, hi, CAST(CASE WHEN lo = hi THEN 1 WHEN chart <> 'aa_ctr' THEN 50
+             ELSE ceil(greatest(log2(n) + 1, CASE WHEN iqr > 0 THEN (hi - lo) * cbrt(n) / (2 * iqr) ELSE 0 END) - 1e-9) END AS INTEGER) AS bins FROM s),
+c AS (SELECT chart, scale, exp_group, count(*) AS users,
+             CASE WHEN lo = hi THEN 1 ELSE least(CAST(floor((x - lo + 1e-9) / ((hi - lo) / bins)) AS INTEGER) + 1, bins) END AS bin
+      FROM v JOIN e USING (chart, scale) GROUP BY ALL),
+every AS (SELECT DISTINCT chart, scale, exp_group, lo, hi, bins FROM v JOIN e USING (chart, scale)),
+spine AS (SELECT *, CAST(unnest(generate_series(1, bins)) AS INTEGER) AS bin FROM every)
+SELECT chart, exp_group, bin, lo + (bin - 1) * (hi - lo) / bins AS bin_low, lo + bin * (hi - lo) / bins AS bin_high, coalesce(users, 0) AS users
+FROM spine LEFT JOIN c USING (chart, scale, exp_group, bin)
+"""
+
+# All columns but the p-value, for which DuckDB has no distribution function.
+SEGMENT_RATES_SQL = f"""
+WITH r AS (SELECT * FROM feed_actions WHERE {D} {WEEK} AND exp_group IN (1, 2)),
+u AS (SELECT exp_group, user_id, count(*) FILTER (WHERE action = 'like') AS likes, count(*) FILTER (WHERE action = 'view') AS views FROM r GROUP BY 1, 2),
+p AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY exp_group, user_id ORDER BY time, os DESC NULLS LAST, gender DESC NULLS LAST,
+        age DESC NULLS LAST, country DESC NULLS LAST, source DESC NULLS LAST) = 1),
+s AS (SELECT exp_group, likes, views, unnest(['os', 'gender', 'age', 'country', 'source']) AS dimension,
+             coalesce(unnest([os, CAST(gender AS VARCHAR), CAST(age AS VARCHAR), country, source]), 'unknown') AS dimension_value
+      FROM u JOIN p USING (exp_group, user_id)),
+c AS (SELECT dimension, dimension_value, count(*) FILTER (WHERE exp_group = 1) AS control_users, count(*) FILTER (WHERE exp_group = 2) AS treatment_users,
+             sum(likes) FILTER (WHERE exp_group = 1) / nullif(sum(views) FILTER (WHERE exp_group = 1), 0) AS control_ctr,
+             sum(likes) FILTER (WHERE exp_group = 2) / nullif(sum(views) FILTER (WHERE exp_group = 2), 0) AS treatment_ctr FROM s GROUP BY 1, 2)
+SELECT *, 100 * (treatment_ctr / nullif(control_ctr, 0) - 1) AS lift_pct FROM c
+"""

@@ -97,6 +97,12 @@ def day1_retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.day1_retention_by_source(logs.feed, logs.messages)
 
 
+def weekly_audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly active users split into new, retained and returned, with those who left."""
+    logs = Logs.load(spark, data_dir)
+    return cohorts.weekly_audience_flow(logs.feed, logs.messages)
+
+
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = Logs.load(spark, data_dir)
     return cohorts.weekly_retention(logs.feed, logs.messages)

@@ -191,3 +191,19 @@ SELECT date,
     both_services / nullif(count(user_id), 0) AS both_share
 FROM users GROUP BY date
 """
+
+WEEKLY_AUDIENCE_FLOW_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', time AT TIME ZONE 'UTC') AS DATE) AS week
+           FROM (SELECT user_id, time FROM feed_actions UNION ALL SELECT user_id, time FROM message_actions)),
+spine AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL '7 days')) AS DATE) AS week FROM a),
+first AS (SELECT user_id, min(week) AS first_week FROM a GROUP BY 1),
+counts AS (
+  SELECT a.week, count(*) AS active, count(*) FILTER (WHERE a.week = first_week) AS new_users,
+         count(p.user_id) AS retained, count(*) FILTER (WHERE a.week > first_week AND p.user_id IS NULL) AS returned
+  FROM a JOIN first USING (user_id) LEFT JOIN a p ON p.user_id = a.user_id AND p.week = a.week - 7 GROUP BY 1),
+lost AS (SELECT a.week + 7 AS week, count(*) AS gone FROM a
+         WHERE NOT EXISTS (SELECT 1 FROM a n WHERE n.user_id = a.user_id AND n.week = a.week + 7) GROUP BY 1)
+SELECT s.week, coalesce(active, 0) AS active, coalesce(new_users, 0) AS new_users, coalesce(retained, 0) AS retained,
+       coalesce(returned, 0) AS returned, coalesce(gone, 0) AS gone
+FROM spine s LEFT JOIN counts c ON c.week = s.week LEFT JOIN lost l ON l.week = s.week
+"""

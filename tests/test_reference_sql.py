@@ -52,6 +52,11 @@ CASES = {
     "ctr_histogram": (experiment_jobs.ctr_histogram, experiment_sql.CTR_HISTOGRAM_SQL),
     "user_profile_snapshot": (etl_jobs.user_profile_snapshot, etl_sql.USER_PROFILE_SNAPSHOT_SQL),
     "service_overlap_daily": (report_jobs.service_overlap_daily, report_sql.SERVICE_OVERLAP_SQL),
+    "log_quality_audit": (etl_jobs.log_quality_audit, etl_sql.LOG_QUALITY_AUDIT_SQL),
+    "weekly_audience_flow": (report_jobs.weekly_audience_flow, report_sql.WEEKLY_AUDIENCE_FLOW_SQL),
+    "alert_precision_by_metric": (alert_jobs.alert_precision_by_metric, alert_sql.ALERT_PRECISION_BY_METRIC_SQL),
+    "experiment_distributions": (experiment_jobs.experiment_distributions, experiment_sql.EXPERIMENT_DISTRIBUTIONS_SQL),
+    "treatment_effect_by_segment": (experiment_jobs.treatment_effect_by_segment, experiment_sql.SEGMENT_RATES_SQL),
     "experiment_daily_ctr": (experiment_jobs.experiment_daily_ctr, experiment_sql.EXPERIMENT_DAILY_CTR_SQL),
 }
 
