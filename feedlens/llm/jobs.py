@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import (
+    bitmask_codes,
     bpe_tree,
     containment,
     exact_sort,
     hyperdim_language,
     jump_shards,
+    level_products,
     order_minhash,
     quality_compression,
     repeated_spans,
@@ -99,3 +101,13 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or else by likeness to ruled URLs."""
     return url_markov.judge_urls(_read(spark, data_dir, "pages"), URL_RULES)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all embeddings, with what they lose per vector and label."""
+    return bitmask_codes.compressed_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which words most."""
+    return level_products.source_divergence(_read(spark, data_dir, "documents"))
