@@ -18,6 +18,7 @@ from feedlens.llm import (
     order_minhash,
     quality_compression,
     repeated_spans,
+    restaurant_lm,
     url_markov,
 )
 from feedlens.llm.tables import fit_part
@@ -111,3 +112,10 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and in which words most."""
     return level_products.source_divergence(_read(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of six sevenths of them."""
+    learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    scored = restaurant_lm.text_scores(_read(spark, data_dir, "documents"), learn)
+    return scored.select("doc_id", (~learn).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
