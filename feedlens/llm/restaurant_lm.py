@@ -30,8 +30,10 @@ STRENGTH = 1.0
 ROOT_DISCOUNT = 0.5
 SWEEPS = 4
 SETTLING = 1
+# Mean tables are whole numbers of this part, as they average so many sweeps.
+TABLE_PARTS = SWEEPS - SETTLING
 # Text that one task's restaurants hold, in bytes, and tokens packed together before the first shuffle.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 TOKENS_AT_ONCE = 1 << 20
 BYTES_AT_ONCE = 1 << 20
 # Words are told apart by 56 bits of a hash; two of a million words collide in one of 100,000 corpora.
@@ -66,6 +68,26 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _small(counts: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the greatest needs, after a byte that says how many."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def _counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+
+
+def _logs(shares: np.ndarray) -> bytes:
+    """Shares of at most 1 as 16-bit logarithms, right to 0.04 %."""
+    return np.round(np.log2(np.maximum(shares, 2.0**-32)) * 1023).astype(np.int16).tobytes()
+
+
+def _shares(data: bytes) -> np.ndarray:
+    logs = np.frombuffer(data, np.int16)
+    return np.where(logs <= -32 * 1023, 0.0, np.exp2(logs / 1023.0))
+
+
 def _runs(*sorted_keys: np.ndarray) -> np.ndarray:
     """Where a new combination of the keys starts."""
     if not len(sorted_keys[0]):
@@ -87,15 +109,15 @@ def _pack_entries(entries: np.ndarray, docs: np.ndarray, times: np.ndarray) -> t
     """Columns of the documents that hold each pair: how many, which and how often."""
     ids, first, places = np.unique(docs, return_index=True, return_inverse=True)
     columns = {
-        "entries": entries.astype(np.uint32).tobytes(), "docs": np.diff(ids, prepend=0).tobytes(),
-        "places": places.astype(np.uint32).tobytes(), "times": times.astype(np.uint32).tobytes(),
+        "entries": _small(entries), "docs": ids[:1].tobytes() + _small(np.diff(ids)), "places": _small(places), "times": _small(times),
     }
     return columns, ids, first
 
 
 def _unpack_entries(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids = np.cumsum(np.frombuffer(row.docs, np.int64))
-    return np.frombuffer(row.entries, np.uint32).astype(np.int64), ids[np.frombuffer(row.places, np.uint32)], np.frombuffer(row.times, np.uint32)
+    places = _counts(row.places)
+    ids = np.cumsum(np.append(np.frombuffer(row.docs[:8], np.int64), _counts(row.docs[8:]))) if len(places) else places
+    return _counts(row.entries), ids[places], _counts(row.times)
 
 
 def _pairs_of(buckets: int):
@@ -115,7 +137,7 @@ def _pairs_of(buckets: int):
             columns, _, first = _pack_entries(np.diff(pair, append=part.stop - part.start), doc[part], times[part])
             rows.append({
                 "bucket": b, "contexts": _packed(contexts[part][context]),
-                "context_pairs": np.diff(np.searchsorted(pair, context), append=len(pair)).astype(np.uint32).tobytes(),
+                "context_pairs": _small(np.diff(np.searchsorted(pair, context), append=len(pair))),
                 "words": _packed(words[part][pair]), **columns, "learned": learn[part][first].tobytes(),
             })
         return pd.DataFrame(rows)
@@ -185,7 +207,7 @@ def seatings(context: np.ndarray, word: np.ndarray, count: np.ndarray, seed: int
         weight = (strength + discount * (in_context[context[again]] - own)) * root
         tables[again] = reseated(rng, count[again], weight, discount * root, discount)
         if sweep >= SETTLING:
-            mean += tables / (SWEEPS - SETTLING)
+            mean += tables / TABLE_PARTS
     return mean
 
 
@@ -193,13 +215,13 @@ def _seat(buckets: int, discount: float, strength: float):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         contexts, words, entries, docs, times, learned = [], [], [], [], [], []
         for r in rows.itertuples(index=False):
-            contexts.append(np.repeat(_unpacked(r.contexts), np.frombuffer(r.context_pairs, np.uint32)))
+            contexts.append(np.repeat(_unpacked(r.contexts), _counts(r.context_pairs)))
             words.append(_unpacked(r.words))
             n, doc, t = _unpack_entries(r)
             entries.append(n)
             docs.append(doc)
             times.append(t)
-            learned.append(np.frombuffer(r.learned, bool)[np.frombuffer(r.places, np.uint32)])
+            learned.append(np.frombuffer(r.learned, bool)[_counts(r.places)])
         entries, docs, times, learned = (np.concatenate(x) for x in (entries, docs, times, learned))
         contexts, words = np.repeat(np.concatenate(contexts), entries), np.repeat(np.concatenate(words), entries)
         order = np.lexsort((contexts, words))
@@ -227,9 +249,9 @@ def _seat(buckets: int, discount: float, strength: float):
             columns, _, _ = _pack_entries(entries[part], docs[here], times[here])
             out.append({
                 "bucket": b, "tables_below": tables.sum(), "words": _packed(words[part][mine]),
-                "word_pairs": np.diff(mine, append=part.stop - part.start).astype(np.uint32).tobytes(),
-                "word_tables": per_word[0].astype(np.float32).tobytes(), "word_count": per_word[1].astype(np.int64).tobytes(),
-                "own": own[part].astype(np.float32).tobytes(), "passed": passed[part].astype(np.float32).tobytes(), **columns,
+                "word_pairs": _small(np.diff(mine, append=part.stop - part.start)),
+                "word_tables": _small(np.round(per_word[0] * TABLE_PARTS)), "word_count": _small(per_word[1]),
+                "own": _logs(own[part]), "passed": _logs(passed[part]), **columns,
             })
         return pd.DataFrame(out)
 
@@ -242,17 +264,17 @@ SUMS = "doc_id long, n_tokens long, n_known long, known_words long, train_tokens
 def _score(rows: pd.DataFrame) -> pd.DataFrame:
     parts = list(rows.itertuples(index=False))
     words, of = np.unique(np.concatenate([_unpacked(r.words) for r in parts]), return_inverse=True)
-    tables = np.bincount(of, np.concatenate([np.frombuffer(r.word_tables, np.float32) for r in parts]), len(words))
+    tables = np.bincount(of, np.concatenate([_counts(r.word_tables) for r in parts]) / TABLE_PARTS, len(words))
     count = np.zeros(len(words), np.int64)
-    np.add.at(count, of, np.concatenate([np.frombuffer(r.word_count, np.int64) for r in parts]))
+    np.add.at(count, of, np.concatenate([_counts(r.word_count) for r in parts]))
     root = np.where(count > 0, tables, ROOT_DISCOUNT) / (rows["tables_below"].sum() + ROOT_DISCOUNT)
 
     found, start = [], 0
     for r in parts:
         n = len(r.words) // HASH_BYTES
-        word = np.repeat(of[start : start + n], np.frombuffer(r.word_pairs, np.uint32))
+        word = np.repeat(of[start : start + n], _counts(r.word_pairs))
         start += n
-        p = np.frombuffer(r.own, np.float32) + np.frombuffer(r.passed, np.float32) * root[word]
+        p = _shares(r.own) + _shares(r.passed) * root[word]
         entries, docs, times = _unpack_entries(r)
         ids, doc = np.unique(docs, return_inverse=True)
         known, counted, score = (np.repeat(x, entries) for x in (count[word] > 0, np.log10(count[word] + 1.0), np.log10(p)))
