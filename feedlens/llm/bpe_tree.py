@@ -15,8 +15,10 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 LEAF_CHARS = 8192
@@ -26,6 +28,8 @@ WINDOW_CHARS = 48
 AGREEING_TOKENS = 8
 # Words whose tokens a worker remembers; the memory starts afresh when it is full.
 MEMORY_WORDS = 200_000
+# The same where a task also holds its tokens.
+FEW_WORDS = 50_000
 # Short texts are encoded together, about this many characters at once.
 CHARS_AT_ONCE = 500_000
 # A control character that stands between words encoded together.
@@ -164,15 +168,38 @@ def _same(a, b) -> int:
     return n
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", into: str = "token_ids") -> DataFrame:
-    """``docs`` with the column ``into``, the token ids of each whole text (null: no tokens)."""
+def _groups(texts: list[str | None]) -> Iterator[slice]:
+    """Neighbouring texts, about ``CHARS_AT_ONCE`` characters at a time."""
+    first, chars = 0, 0
+    for i, text in enumerate(texts):
+        chars += len(text or "")
+        if chars >= CHARS_AT_ONCE:
+            yield slice(first, i + 1)
+            first, chars = i + 1, 0
+    if first < len(texts):
+        yield slice(first, len(texts))
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        e = TreeEncoder(tokenizer_path)  # one per task, so that its memory goes with the task
-        for texts in batches:
-            yield pd.Series([np.array(ids, np.int32) for ids in e.encode_each(texts)], dtype=object)
 
-    return docs.withColumn(into, F.pandas_udf(run, "array<int>")(F.col(text_col)))
+def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", into: str = "token_ids") -> DataFrame:
+    """``docs`` with the column ``into``, the token ids of each whole text (null: no tokens).
+
+    An existing column of that name is replaced. Rows are handed on a few texts at a time, so a task
+    holds the tokens of one group of texts, or of one long text.
+    """
+    rows = docs.drop(into)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        e = TreeEncoder(tokenizer_path, memory_words=FEW_WORDS)  # one per task, so that its memory goes with the task
+        for batch in batches:
+            texts = batch.column(text_col).to_pylist()
+            for part in _groups(texts):
+                ids = [np.array(i, np.int32) for i in e.encode([t or "" for t in texts[part]])]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                piece = batch.slice(part.start, len(ids))
+                yield pa.RecordBatch.from_arrays([*piece.columns, tokens], [*piece.schema.names, into])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField(into, ArrayType(IntegerType()))]))
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text", into: str = "decoded") -> DataFrame:
