@@ -23,18 +23,20 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.bitmaps import bitmap_of, may_hold
 from feedlens.llm.tables import stored
-from feedlens.llm.words import mixed, shingle_hashes
+from feedlens.llm.words import mixed, shingles_of, word_hashes
 
 SIMILARITY = 0.8
-# With 20 entries of 4 shingles, two texts at similarity 0.8 share none in 1 of 40,000 cases.
-ENTRIES = 20
-SHINGLES_PER_ENTRY = 4
+# Two texts at similarity 0.8 differ in one word of nine. If these lie apart, every other shingle
+# survives and a pair of them is common with probability 0.15, so 24 entries miss 2 % of such texts.
+ENTRIES = 24
+SHINGLES_PER_ENTRY = 2
 _MATRIX = 1 << 20
 # Texts of one bucket that a task compares at once, and the bits of their signatures in which
-# two texts may differ: at similarity 0.8 about 26 of 256 do, and over 43 in 1 of 10,000 cases.
+# two texts may differ: at similarity 0.8 up to 79 of 256 do, and over 100 in 1 of 300 cases.
+# Of texts without common shingles 128 bits differ, and up to 100 in 1 of 3,000 cases.
 BLOCK_TEXTS = 1000
 SIGNATURE_BITS = 256
-BITS_APART = 43
+BITS_APART = 100
 
 
 def occurrence_labels(shingles: np.ndarray) -> np.ndarray:
@@ -70,10 +72,10 @@ def order_sketch(shingles: np.ndarray, entries: int = ENTRIES, per_entry: int =
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles matched by the best alignment over all shingles of both texts.
+    """Words matched by the best alignment over all words of both texts.
 
     Only matches that a similarity of ``least`` allows are tried: the band around the diagonal
-    is as wide as the shingles that may stay unmatched. Below ``least`` the value may be too low.
+    is as wide as the words that may stay unmatched. Below ``least`` the value may be too low.
     """
     n, m = len(a), len(b)
     if not n or not m:
@@ -109,7 +111,8 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys, entries = [], []
-        for shingles in shingle_hashes(batch["text"].tolist()):
+        for words in word_hashes(batch["text"].tolist()):
+            shingles = shingles_of(words)
             keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
             entries.append(order_sketch(shingles))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": keys, "entries": entries})
@@ -118,7 +121,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _aligned(similarity: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sides = (shingle_hashes(batch[c].tolist()) for c in ("text", "near_text"))
+            sides = (word_hashes(batch[c].tolist()) for c in ("text", "near_text"))
             found = [aligned_similarity(a, b, similarity) for a, b in zip(*sides, strict=True)]
             yield pd.DataFrame({"node": batch["node"], "near": batch["near"], "similarity": found})
 
@@ -148,9 +151,9 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 def _block_links(block: list[tuple], entry: int, within: bool, similarity: float) -> list[tuple[int, int]]:
     """Links that join groups among the members (node, label, side, entries, text) of a block."""
     nodes, labels, sides, entries, texts = zip(*block, strict=True)
-    shingles = list(shingle_hashes(list(texts)))
-    sizes = np.array([len(x) for x in shingles])
-    bits = np.stack([_signature(x) for x in shingles])
+    words = list(word_hashes(list(texts)))
+    sizes = np.array([len(x) for x in words])
+    bits = np.stack([_signature(shingles_of(x)) for x in words])
     entries, sides = np.stack(entries), np.array(sides)
     place = int(np.flatnonzero((entries == entry).any(axis=0))[0])
     group, out = np.array(labels), []
@@ -163,7 +166,7 @@ def _block_links(block: list[tuple], entry: int, within: bool, similarity: float
         apart = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1)
         near = np.flatnonzero(open_ & (apart <= BITS_APART))
         for j in near[np.argsort(apart[near], kind="stable")] + i + 1:
-            if group[i] != group[j] and aligned_similarity(shingles[i], shingles[j], similarity) >= similarity:
+            if group[i] != group[j] and aligned_similarity(words[i], words[j], similarity) >= similarity:
                 group[group == group[j]] = group[i]
                 out.append((nodes[i], nodes[j]))
     return out

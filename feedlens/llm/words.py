@@ -69,6 +69,29 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """For each text one hash per word, in text order.
+
+    A word is a lower-cased run of letters and digits. Punctuation and symbols part words, also
+    the typographic ones of U+0080 to U+00BF and U+2000 to U+203F. A null text has no words.
+    """
+    first = 0
+    while first < len(texts):
+        last, chars = first, 0
+        while last < len(texts) and (last == first or chars + len(texts[last] or "") <= CHARS_AT_ONCE):
+            chars += len(texts[last] or "")
+            last += 1
+        words, borders = _words(texts[first:last])
+        for start, end in zip(borders, borders[1:], strict=False):
+            yield words[start:end]
+        first = last
+
+
+def shingles_of(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """One hash per run of ``size`` words. Fewer words make one shingle of all, none make none."""
+    return _shingles(words, min(size, len(words))) if len(words) else words
+
+
 def shingle_hashes(texts: list[str | None], size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """For each text one hash per run of ``size`` words, in text order.
 
