@@ -5,7 +5,7 @@ next word are customers, seated at tables that serve it. A table's first custome
 of the root restaurant, which all contexts share. A context so learns from its own counts as far as
 it has any, and from the root for the rest.
 
-Texts pass two shuffles, up the hierarchy. First all pairs of a context meet; their seating is drawn
+Texts pass two shuffles up the hierarchy and one for their sums. First all pairs of a context meet; their seating is drawn
 by Gibbs sweeps, and each pair gets what the context itself gives it (``own``) and the share left to
 the root (``passed``). Then all pairs of a word meet, which completes the word's tables in the root
 and so the probability of each occurrence. Between the steps, pairs travel as packed arrays per group
@@ -21,7 +21,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import stored
 from feedlens.llm.words import Powers, mixed
 
 DISCOUNT = 0.75
@@ -34,6 +33,9 @@ SETTLING = 1
 TABLE_PARTS = SWEEPS - SETTLING
 # Text that one task's restaurants hold, in bytes, and tokens packed together before the first shuffle.
 BUCKET_BYTES = 8 << 20
+# The later steps hold less of each text, so their tasks take the text of several buckets.
+ROOT_BUCKETS = 3
+SUM_BUCKETS = 8
 TOKENS_AT_ONCE = 1 << 20
 BYTES_AT_ONCE = 1 << 20
 # Words are told apart by 56 bits of a hash; two of a million words collide in one of 100,000 corpora.
@@ -78,6 +80,15 @@ def _counts(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
 
 
+def _differences(ids: np.ndarray) -> bytes:
+    """Ascending ids as the first one and the steps between them."""
+    return ids[:1].tobytes() + _small(np.diff(ids)) if len(ids) else b""
+
+
+def _summed(data: bytes) -> np.ndarray:
+    return np.cumsum(np.append(np.frombuffer(data[:8], np.int64), _counts(data[8:]))) if data else np.empty(0, np.int64)
+
+
 def _logs(shares: np.ndarray) -> bytes:
     """Shares of at most 1 as 16-bit logarithms, right to 0.04 %."""
     return np.round(np.log2(np.maximum(shares, 2.0**-32)) * 1023).astype(np.int16).tobytes()
@@ -109,15 +120,13 @@ def _pack_entries(entries: np.ndarray, docs: np.ndarray, times: np.ndarray) -> t
     """Columns of the documents that hold each pair: how many, which and how often."""
     ids, first, places = np.unique(docs, return_index=True, return_inverse=True)
     columns = {
-        "entries": _small(entries), "docs": ids[:1].tobytes() + _small(np.diff(ids)), "places": _small(places), "times": _small(times),
+        "entries": _small(entries), "docs": _differences(ids), "places": _small(places), "times": _small(times),
     }
     return columns, ids, first
 
 
 def _unpack_entries(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    places = _counts(row.places)
-    ids = np.cumsum(np.append(np.frombuffer(row.docs[:8], np.int64), _counts(row.docs[8:]))) if len(places) else places
-    return _counts(row.entries), ids[places], _counts(row.times)
+    return _counts(row.entries), _summed(row.docs)[_counts(row.places)], _counts(row.times)
 
 
 def _pairs_of(buckets: int):
@@ -258,35 +267,68 @@ def _seat(buckets: int, discount: float, strength: float):
     return run
 
 
-SUMS = "doc_id long, n_tokens long, n_known long, known_words long, train_tokens long, log_counts double, score double"
-
-
-def _score(rows: pd.DataFrame) -> pd.DataFrame:
-    parts = list(rows.itertuples(index=False))
-    words, of = np.unique(np.concatenate([_unpacked(r.words) for r in parts]), return_inverse=True)
-    tables = np.bincount(of, np.concatenate([_counts(r.word_tables) for r in parts]) / TABLE_PARTS, len(words))
-    count = np.zeros(len(words), np.int64)
-    np.add.at(count, of, np.concatenate([_counts(r.word_count) for r in parts]))
-    root = np.where(count > 0, tables, ROOT_DISCOUNT) / (rows["tables_below"].sum() + ROOT_DISCOUNT)
-
-    found, start = [], 0
-    for r in parts:
-        n = len(r.words) // HASH_BYTES
-        word = np.repeat(of[start : start + n], _counts(r.word_pairs))
-        start += n
-        p = _shares(r.own) + _shares(r.passed) * root[word]
-        entries, docs, times = _unpack_entries(r)
-        ids, doc = np.unique(docs, return_inverse=True)
-        known, counted, score = (np.repeat(x, entries) for x in (count[word] > 0, np.log10(count[word] + 1.0), np.log10(p)))
-        found.append(pd.DataFrame({
-            "doc_id": ids, "n_tokens": np.bincount(doc, times), "n_known": np.bincount(doc, times * known),
-            "log_counts": np.bincount(doc, times * counted), "score": np.bincount(doc, times * score),
-        }))
-    sums = pd.concat(found).groupby("doc_id", as_index=False).sum()
-    totals = pd.DataFrame({"doc_id": [None], "known_words": [(count > 0).sum()], "train_tokens": [count.sum()]})
-    whole = pd.concat([sums.astype({"doc_id": "Int64"}), totals.astype({"doc_id": "Int64"})])
-    counts = ["n_tokens", "n_known", "known_words", "train_tokens"]
-    return whole.fillna({c: 0 for c in [*counts, "log_counts", "score"]}).astype(dict.fromkeys(counts, "int64"))
+SUMS = "bucket int, known_words long, train_tokens long, docs binary, n_tokens binary, n_known binary, log_counts binary, score binary"
+SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+# Documents whose sums a task keeps apart before it adds them up.
+SUMS_AT_ONCE = 300_000
+
+
+def _added(docs: np.ndarray, figures: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    ids, of = np.unique(docs, return_inverse=True)
+    return ids, [np.bincount(of, x, len(ids)) for x in figures]
+
+
+def _merged(found: list[tuple[np.ndarray, list[np.ndarray]]]) -> tuple[np.ndarray, list[np.ndarray]]:
+    return _added(np.concatenate([ids for ids, _ in found]), [np.concatenate(x) for x in zip(*(f for _, f in found), strict=True)])
+
+
+def _score(buckets: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = list(rows.itertuples(index=False))
+        words, of = np.unique(np.concatenate([_unpacked(r.words) for r in parts]), return_inverse=True)
+        tables = np.bincount(of, np.concatenate([_counts(r.word_tables) for r in parts]) / TABLE_PARTS, len(words))
+        count = np.zeros(len(words), np.int64)
+        np.add.at(count, of, np.concatenate([_counts(r.word_count) for r in parts]))
+        root = np.where(count > 0, tables, ROOT_DISCOUNT) / (rows["tables_below"].sum() + ROOT_DISCOUNT)
+
+        found, apart, start = [], 0, 0
+        for r in parts:
+            n = len(r.words) // HASH_BYTES
+            word = np.repeat(of[start : start + n], _counts(r.word_pairs))
+            start += n
+            p = _shares(r.own) + _shares(r.passed) * root[word]
+            entries, docs, times = _unpack_entries(r)
+            known, counted, score = (np.repeat(x, entries) for x in (count[word] > 0, np.log10(count[word] + 1.0), np.log10(p)))
+            found.append(_added(docs, [times, times * known, times * counted, times * score]))
+            apart += len(found[-1][0])
+            if apart > SUMS_AT_ONCE:
+                found, apart = [_merged(found)], 0
+        ids, (n_tokens, n_known, log_counts, score) = _merged(found)
+        to = mixed(ids.view(np.uint64)) % np.uint64(buckets)
+        out = []
+        for b in range(buckets):  # the sizes of the corpus are the sums of what every bucket reports
+            here = to == b
+            out.append({
+                "bucket": b, "known_words": (count > 0).sum(), "train_tokens": count.sum(), "docs": _differences(ids[here]),
+                "n_tokens": _small(n_tokens[here]), "n_known": _small(n_known[here]),
+                "log_counts": log_counts[here].astype(np.float32).tobytes(), "score": score[here].astype(np.float32).tobytes(),
+            })
+        return pd.DataFrame(out)
+
+    return run
+
+
+def _total(rows: pd.DataFrame) -> pd.DataFrame:
+    known, tokens = rows["known_words"].sum(), rows["train_tokens"].sum()
+    figures = [np.concatenate([_counts(x) for x in rows[c]]) for c in ("n_tokens", "n_known")]
+    figures += [np.concatenate([np.frombuffer(x, np.float32) for x in rows[c]]) for c in ("log_counts", "score")]
+    ids, (n_tokens, n_known, log_counts, score) = _added(np.concatenate([_summed(x) for x in rows["docs"]]), figures)
+    return pd.DataFrame({
+        "doc_id": ids, "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64), "train_tokens": tokens,
+        "base_score": log_counts - n_tokens * np.log10(tokens + known + 1.0), "score": score,
+    })
 
 
 def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", discount: float = DISCOUNT, strength: float = STRENGTH) -> DataFrame:
@@ -301,13 +343,7 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     rows = rows.filter("doc_id IS NOT NULL")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
-    seated = rows.mapInPandas(_pairs_of(buckets), UP).groupBy("bucket").applyInPandas(_seat(buckets, discount, strength), ROOT)
-    sums = seated.groupBy("bucket").applyInPandas(_score, SUMS).groupBy("doc_id").agg(*[F.sum(c.split()[0]).alias(c.split()[0]) for c in SUMS.split(", ")[1:]])
-    sums = stored(sums, "text-scores")
-    totals = sums.filter("doc_id IS NULL").select("known_words", "train_tokens").first()
-    known, tokens = totals or (0, 0)
-    base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(tokens + known + 1)))
-    return sums.filter("doc_id IS NOT NULL").select(
-        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
-    )
+    contexts, words, sums = (1 + size // (BUCKET_BYTES * n) for n in (1, ROOT_BUCKETS, SUM_BUCKETS))
+    seated = rows.mapInPandas(_pairs_of(contexts), UP).groupBy("bucket").applyInPandas(_seat(words, discount, strength), ROOT)
+    scored = seated.groupBy("bucket").applyInPandas(_score(sums), SUMS)
+    return scored.groupBy("bucket").applyInPandas(_total, SCORES)

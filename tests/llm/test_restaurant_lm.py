@@ -36,7 +36,7 @@ def test_counts_and_base_scores_equal_brute_force(spark, monkeypatch, bucket_byt
     found = {r.doc_id: r for r in text_scores(docs, F.col("learn")).collect()}
     for i, (n, known, total, base) in plain_base(rows).items():
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (n, known, total)
-        assert found[i].base_score == pytest.approx(base) and found[i].score < 0
+        assert found[i].base_score == pytest.approx(base, rel=1e-6) and found[i].score < 0
 
 
 def test_own_and_passed_shares_make_a_distribution():
@@ -73,7 +73,7 @@ def test_held_out_texts_are_likelier_than_by_single_words(spark, sf001):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     assert {r.doc_id for r in rows} == set(docs)
     expected = plain_base([(i, t, zlib.crc32(str(i).encode()) % 7 != 2) for i, t in docs.items()])
-    assert all((r.n_tokens, r.n_known, r.train_tokens) == expected[r.doc_id][:3] and r.base_score == pytest.approx(expected[r.doc_id][3]) for r in rows)
+    assert all((r.n_tokens, r.n_known, r.train_tokens) == expected[r.doc_id][:3] and r.base_score == pytest.approx(expected[r.doc_id][3], rel=1e-6) for r in rows)
     out = [r for r in rows if r.held_out]
     assert sum(r.score for r in out) > sum(r.base_score for r in out)
 
