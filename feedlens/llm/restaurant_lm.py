@@ -201,8 +201,10 @@ def reseated(rng: np.random.Generator, customers: np.ndarray, weight: np.ndarray
 def seatings(context: np.ndarray, word: np.ndarray, count: np.ndarray, seed: int, discount: float = DISCOUNT, strength: float = STRENGTH) -> np.ndarray:
     """Mean number of tables of each pair (context, word) over the Gibbs sweeps after settling.
 
-    A sweep takes the customers of every repeated pair out and seats them given all other tables. The
-    contexts at hand are a random share of all, so their tables also stand for the root here.
+    A sweep takes the customers of every repeated pair out and seats them given all other tables, each
+    customer knowing only those before. This approximates a draw from the joint posterior; any number
+    of tables it gives keeps the probabilities a distribution. The contexts at hand are a random share
+    of all, so their tables also stand for the root here.
     """
     rng = np.random.default_rng(seed)
     tables = (count > 0).astype(float)
