@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.tables import stored
 
-# Messages with one text are searched in stretches of about this many, each in its own task.
+# A phrase is searched in stretches of about this many messages, each in its own task.
 STRETCH = 100_000
-_MARKS = r"^(?:\s{0,3}>)+"
+# Stretches never number more than this, so that their bounds stay a short list.
+MAX_STRETCHES = 1000
+# Possessive, so that a line of many thousand marks needs no deeper stack.
+_MARKS = r"^(?:\s{0,3}+>)++"
 # Signs that part the passages of a text, and a passage's level from its words.
 _PASSAGE, _WORDS = "\x01", "\x02"
 
@@ -56,12 +59,29 @@ def pieces(lines: Column) -> Column:
         every = F.concat(F.array(words), F.split(words, r"\n\s*\n"), F.split(words, "\n"))
         return F.transform(every, lambda part: piece(level, part))
 
+    # Pieces stay strings until repeats are gone: strings are told apart by hash, structs pair by pair.
     def piece(level: Column, words: Column) -> Column:
-        return F.struct(level.alias("level"), F.trim(F.regexp_replace(F.lower(words), r"\s+", " ")).alias("words"))
+        return F.concat(level, F.lit(_WORDS), F.trim(F.regexp_replace(F.lower(words), r"\s+", " ")))
+
+    def split(text: Column) -> Column:
+        return F.struct(F.substring_index(text, _WORDS, 1).alias("level"), F.substring_index(text, _WORDS, -1).alias("words"))
 
     passages = F.filter(F.split(F.array_join(F.transform(lines, joined), "\n"), _PASSAGE), lambda passage: passage != "")
     whole = [piece(F.lit(str(n)), F.translate(at_level(lines, n), _PASSAGE + _WORDS, "  ")) for n in (0, 1)]
-    return F.filter(F.array_distinct(F.concat(F.flatten(F.transform(passages, parts)), F.array(*whole))), lambda p: p["words"] != "")
+    distinct = F.array_distinct(F.concat(F.flatten(F.transform(passages, parts)), F.array(*whole)))
+    return F.filter(F.transform(distinct, split), lambda p: p["words"] != "")
+
+
+def stretch_of(messages: DataFrame) -> Column:
+    """The number of the stretch that a ``message_id`` lies in. Stretches follow each other and
+    hold about equally many of the messages, however unevenly the ids are spread."""
+    shares = [i / MAX_STRETCHES for i in range(1, MAX_STRETCHES)]
+    span = messages.agg(F.count("message_id").alias("n"), F.percentile_approx("message_id", shares).alias("cuts")).first()
+    step = max(1, MAX_STRETCHES * STRETCH // max(1, span["n"]))
+    cuts = sorted(set((span["cuts"] or [])[step - 1 :: step]))
+    if not cuts:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(cut).cast("long") for cut in cuts]), lambda cut: cut < F.col("message_id")))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
@@ -73,16 +93,13 @@ def reply_links(messages: DataFrame) -> DataFrame:
     found. The search runs in stretches of ids, so a phrase that everybody uses is spread over
     many tasks.
     """
-    span = messages.agg(F.min("message_id").alias("low"), F.max("message_id").alias("high"), F.count("*").alias("n")).first()
-    width = max(1, -(-((span["high"] or 0) - (span["low"] or 0) + 1) // max(1, -(-span["n"] // STRETCH))))
-    stretch = F.floor((F.col("message_id") - F.lit(span["low"] or 0)) / width).alias("stretch")
-    said = messages.select("message_id", F.explode(pieces(F.col("lines"))).alias("piece"))
+    said = messages.withColumn("stretch", stretch_of(messages)).select("message_id", "stretch", F.explode(pieces(F.col("lines"))).alias("piece"))
     every = said.select(
         F.unhex(F.md5("piece.words")).alias("hash"),
         "message_id",
         F.col("piece.level").cast("int").alias("level"),
         F.length("piece.words").alias("chars"),
-        stretch,
+        "stretch",
     )
     every = stored(every.withColumn("is_said", (F.col("level") == 0).cast("int")), "quoted-pieces")
     original = F.when(F.col("is_said") == 1, F.col("message_id"))

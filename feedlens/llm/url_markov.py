@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.llm.tables import stored
+
 ALLOW, BLOCK = "allow", "block"
 # Letters, a sign for any digits, and four marks; everything else is "_". With 32 signs there are
 # at most 32**4 (about a million) grams, so the model table is small for any number of URLs.
@@ -52,11 +54,11 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
 
 
 def _grams(urls: DataFrame) -> DataFrame:
-    """Each URL with the four-sign grams it consists of, one row per character."""
+    """The four-sign grams that each URL consists of, one row per character, with the URL's number."""
     signs = F.regexp_replace(F.regexp_replace(F.lower("url"), r"[0-9]+", "0"), r"[^a-z0/.?-]", "_")
-    padded = urls.withColumn("signs", F.concat(F.lit("_" * (GRAM - 1)), signs)).filter(F.length("signs") >= GRAM)
-    at = F.sequence(F.lit(1), F.length("signs") - (GRAM - 1))
-    return padded.select("url", "rule_verdict", F.explode(F.transform(at, lambda i: F.substring("signs", i, F.lit(GRAM)))).alias("gram"))
+    # The look-ahead takes in every gram and moves on by one sign, so a URL is read once.
+    every = F.regexp_extract_all(F.concat(F.lit("_" * (GRAM - 1)), signs), F.lit(f"(?=(.{{{GRAM}}}))"), F.lit(1))
+    return urls.select("number", "rule_verdict", F.explode(every).alias("gram"))
 
 
 def log_ratios(grams: DataFrame) -> DataFrame:
@@ -91,10 +93,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     """
     verdict, rule = matching_rule(rules)
     urls = url_parts(pages, url_col).select("*", verdict.alias("rule_verdict"), rule.alias("rule"))
+    # Written once, so that the numbers, which stand for the URLs below, stay the same.
+    urls = stored(urls.withColumn("number", F.monotonically_increasing_id()), "numbered-urls")
     grams = _grams(urls)
     # The table of log-ratios has at most 32**4 rows of some 30 bytes.
-    scores = grams.join(F.broadcast(log_ratios(grams)), "gram").groupBy("url").agg(F.avg("log_ratio").alias("mean_ratio"))
-    judged = urls.join(scores, "url", "left").checkpoint()
+    scores = grams.join(F.broadcast(log_ratios(grams)), "gram").groupBy("number").agg(F.avg("log_ratio").alias("mean_ratio"))
+    judged = urls.join(scores, "number", "left").checkpoint()
     side = judged.groupBy("rule_verdict").agg(F.avg("mean_ratio").alias("mean"), F.stddev_pop("mean_ratio").alias("spread")).collect()
     found = {r["rule_verdict"]: (r["mean"], (r["spread"] or 0.0) + 1e-9) for r in side if r["mean"] is not None}
     if ALLOW in found and BLOCK in found:

@@ -1,12 +1,17 @@
 """Tokens, languages, quality, URLs, shards and quotations on small rows made up for the tests."""
 
 import json
+import math
 import random
+import re
+import statistics
 import zlib
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
+from feedlens.llm import quotations
 from feedlens.llm.bpe_tree import TreeEncoder, encode_texts, round_trip
 from feedlens.llm.hyperdim_language import learn_prototypes, with_language
 from feedlens.llm.jump_shards import shard_rows
@@ -144,3 +149,56 @@ def test_partial_several_and_deeper_quotes_are_linked(spark):
     messages = spark.createDataFrame([(i, "user", t) for i, t in texts.items()], "message_id long, role string, text string")
     found = {r["message_id"]: (r["thread_id"], r["depth"], r["reply_to"]) for r in link_quotations(messages).collect()}
     assert found == {1: (1, 0, None), 2: (2, 0, None), 3: (1, 1, 1), 4: (1, 1, 1), 5: (1, 1, 1), 6: (2, 1, 2), 7: (1, 2, 3)}
+
+
+def test_messages_of_very_many_lines_and_marks(spark):
+    # Made up for the test: a message of 100,000 lines, a quote of some of them, a line of marks only.
+    lines = [f"line {i} of a long report" for i in range(100_000)]
+    quote = "\n".join("> " + line for line in lines[50_000:90_000])
+    rows = [(1, "user", "\n".join(lines)), (2, "user", quote + "\nI disagree."), (3, "user", ">" * 50_000 + " deep\nWhat?"), (1 << 60, "user", "> I disagree.\nWhy?")]
+    found = {r["message_id"]: (r["reply_to"], r["text"]) for r in link_quotations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()}
+    assert found == {1: (None, "\n".join(lines)), 2: (1, "I disagree."), 3: (None, "What?"), 1 << 60: (2, "Why?")}
+
+
+def test_stretches_hold_equally_many_messages(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "STRETCH", 100)
+    ids = [*range(1000), 1 << 60]
+    messages = spark.createDataFrame([(i,) for i in ids], "message_id long")
+    found = messages.select("message_id", quotations.stretch_of(messages).alias("stretch")).orderBy("message_id").collect()
+    stretches = [r["stretch"] for r in found]
+    assert stretches == sorted(stretches)
+    assert max(Counter(stretches).values()) <= 110
+    # A quote is found across stretches too.
+    rows = [(i, "user", "the first word" if i == 3 else "> the first word\nyes" if i == 1 << 60 else f"note {i}") for i in ids]
+    linked = link_quotations(spark.createDataFrame(rows, "message_id long, role string, text string")).where("reply_to IS NOT NULL").collect()
+    assert [(r["message_id"], r["reply_to"]) for r in linked] == [(1 << 60, 3)]
+
+
+def test_scores_of_urls_equal_a_model_in_plain_python(spark):
+    rules = [("allow", "com/"), ("block", "net/")]
+    names = ["garden", "harbour", "museum", "weather", "schools"]
+    urls = [f"http://{names[i % 5]}.com/story/{names[i // 4]}" for i in range(20)]
+    urls += [f"http://win-{names[i % 5]}.net/casino?x={names[i // 4]}" for i in range(20)]
+    urls += ["http://other.org/story/5", "http://other.org/casino?x", "http://other.org/" + "story/" * 20_000]
+
+    def grams(url):
+        signs = "___" + re.sub(r"[^a-z0/.?-]", "_", re.sub(r"[0-9]+", "0", url.lower()))
+        return [signs[i : i + 4] for i in range(len(signs) - 3)]
+
+    counts = [Counter(g for url in urls if end in url for g in grams(url)) for end in (".com/", ".net/")]
+
+    def chance(seen, gram):
+        p = 1 / 32
+        for length in range(1, 5):
+            tail = gram[4 - length :]
+            both = sum(n for g, n in seen.items() if g.endswith(tail)), sum(n for g, n in seen.items() if g[4 - length : 3] == tail[:-1])
+            p = (both[0] + 2 * p) / (both[1] + 2)
+        return p
+
+    ratio = {g: math.log(chance(counts[0], g) / chance(counts[1], g)) for url in urls for g in set(grams(url))}
+    means = [statistics.fmean(ratio[g] for g in grams(url)) for url in urls]
+    (high, a), (low, b) = [(statistics.fmean(part), statistics.pstdev(part)) for part in (means[:20], means[20:40])]
+    bar = (high * b + low * a) / (a + b)
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).orderBy("page_id").collect()
+    assert [r["score"] for r in found] == pytest.approx([mean - bar for mean in means], abs=1e-6)
+    assert [r["verdict"] for r in found[40:]] == ["allow", "block", "allow"]
