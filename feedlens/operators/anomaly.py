@@ -16,13 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import as_timestamp, in_range, likes, ratio, ts_lit, views
+from feedlens.functions.columns import as_timestamp, in_range, label, likes, ratio, ts_lit, views
 
 BUCKET = "15 minutes"
 BUCKET_SECONDS = 900
 METRICS = ["users_feed", "views", "likes", "ctr", "users_messages", "messages"]
 FEED_COLUMNS = ["users_feed", "views", "likes", "ctr"]
 MESSAGE_COLUMNS = ["users_messages", "messages"]
+# Profile columns that an alert is broken down by.
+DRILL_DOWN = ["os", "gender", "age", "country", "source"]
 # A verdict depends on this many buckets before its own: seven for the quartiles of a raw band,
 # which is averaged over three more.
 ROWS_BEFORE = 10
@@ -324,3 +326,45 @@ def bucket_metrics_by(feed: DataFrame, messages: DataFrame, key: str, labelled:
         F.count_distinct("user_id").alias("users_messages"), F.count(F.lit(1)).alias("messages")
     )
     return f.join(m, [key, "period"], "inner").select(key, "period", *METRICS)
+
+
+def _metrics_by_value(rows: DataFrame, *figures: Column) -> DataFrame:
+    """Per bucket, profile column and value: distinct ``users`` and the sums of ``figures``.
+
+    Rows are summed up per user and profile before they are copied for the five columns.
+    """
+    names = [f"_f{i}" for i in range(len(figures))]
+    profiles = rows.groupBy("bucket", "user_id", *DRILL_DOWN).agg(*[f.alias(n) for f, n in zip(figures, names)])
+    value = F.explode(F.array(*[F.struct(F.lit(c).alias("dimension"), label(c).alias("dimension_value")) for c in DRILL_DOWN])).alias("d")
+    users = profiles.select("bucket", "user_id", value, *names).groupBy("bucket", "d", "user_id").agg(*[F.sum(n).alias(n) for n in names])
+    return users.groupBy("bucket", "d.dimension", "d.dimension_value").agg(F.count("user_id").alias("users"), *[F.sum(n).alias(n) for n in names])
+
+
+def alert_breakdown(feed: DataFrame, messages: DataFrame, series: DataFrame) -> DataFrame:
+    """Who caused each alert of a replay over ``series``: its metric per os, gender, age, country and
+    source, in the alert's bucket and in the one before it.
+
+    Counts of a value that one of the buckets lacks are 0 there, and a CTR without views is NULL.
+    """
+    before = series.select("metric", "period", F.lag("period").over(_series_window(["metric"])).alias("_before"))
+    alerts = alert_backtest(series).select("metric", "period").join(before, ["metric", "period"])
+    sides = F.explode(F.array(F.struct(F.col("period").alias("bucket"), F.lit(1).alias("now")), F.struct(F.col("_before").alias("bucket"), F.lit(0).alias("now"))))
+    wanted = alerts.select("metric", "period", sides.alias("_s")).select("metric", "period", "_s.*")
+    # At most one row per bucket of the time span, however many events there are.
+    buckets = F.broadcast(wanted.select("bucket").distinct())
+
+    def rows(log: DataFrame) -> DataFrame:
+        return log.withColumn("bucket", period_of()).join(buckets, "bucket", "left_semi")
+
+    keys = ("bucket", "dimension", "dimension_value")
+    in_feed = _metrics_by_value(rows(feed), views(), likes()).withColumnsRenamed({"users": "users_feed", "_f0": "views", "_f1": "likes"})
+    in_messages = _metrics_by_value(rows(messages), F.count(F.lit(1))).withColumnsRenamed({"users": "users_messages", "_f0": "messages"})
+    figures = to_long(in_feed.withColumn("ctr", F.bround(ratio("likes", "views"), 3)), keys, FEED_COLUMNS).unionByName(
+        to_long(in_messages, keys, MESSAGE_COLUMNS)
+    )
+    pairs = wanted.join(figures, ["metric", "bucket"]).groupBy("metric", "period", "dimension", "dimension_value").agg(
+        F.max(F.when(F.col("now") == 1, F.col("value"))).alias("value"), F.max(F.when(F.col("now") == 0, F.col("value"))).alias("previous")
+    )
+    absent = F.when(F.col("metric") != "ctr", 0.0)
+    filled = pairs.withColumns({c: F.coalesce(c, absent) for c in ("value", "previous")})
+    return filled.withColumn("change", F.col("value") - F.col("previous"))

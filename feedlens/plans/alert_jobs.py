@@ -84,6 +84,14 @@ def alert_backtest_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.alert_backtest(series, by=("os", "metric"))
 
 
+def alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every replayed alert's metric per profile value, against the bucket before."""
+    logs = Logs.load(spark, data_dir)
+    # A few rows per bucket, used several times.
+    series = anomaly.to_long(anomaly.bucket_metrics(logs.feed, logs.messages)).cache()
+    return anomaly.alert_breakdown(logs.feed, logs.messages, series)
+
+
 def alert_precision_by_metric(spark: SparkSession, data_dir: str, incidents=INCIDENTS) -> DataFrame:
     """Share of replayed alerts per metric that fall on known incidents, for twelve detector settings."""
     logs = Logs.load(spark, data_dir)

@@ -130,3 +130,21 @@ FROM names LEFT JOIN alerts USING (metric) GROUP BY ALL)"""
 
 
 ALERT_PRECISION_BY_METRIC_SQL = " UNION ALL ".join(_precision(s, q, a) for s in (5, 10) for q in (7, 14) for a in (2, 3, 4))
+
+_VALUES = ", ".join(f"{{'d': '{c}', 'v': coalesce(CAST({c} AS VARCHAR), 'unknown')}}" for c in ("os", "gender", "age", "country", "source"))
+_FIGURE = """CASE WHEN metric LIKE 'users%' THEN count(DISTINCT user_id) FILTER ({0}) WHEN metric = 'messages' THEN count(*) FILTER ({0})
+    WHEN metric = 'views' THEN count(*) FILTER ({0} AND action = 'view') WHEN metric = 'likes' THEN count(*) FILTER ({0} AND action = 'like')
+    ELSE round_even(count(*) FILTER ({0} AND action = 'like') / nullif(count(*) FILTER ({0} AND action = 'view'), 0), 3) END"""
+
+ALERT_BREAKDOWN_SQL = f"""WITH alerts AS ({ALERT_BACKTEST_SQL}),
+neighbours AS (SELECT period, lag(period) OVER (ORDER BY period) AS before FROM ({_joined("time IS NOT NULL")})),
+events AS (
+  SELECT 'feed' AS log, {P} AS bucket, user_id, action, unnest([{_VALUES}]) AS part FROM feed_actions
+  UNION ALL SELECT 'messages', {P}, user_id, NULL, unnest([{_VALUES}]) FROM message_actions),
+parts AS (
+  SELECT metric, a.period, part.d AS dimension, part.v AS dimension_value,
+    {_FIGURE.format("e.bucket = a.period")} AS value, {_FIGURE.format("e.bucket < a.period")} AS previous
+  FROM alerts a JOIN neighbours n ON a.period = n.period
+  JOIN events e ON e.bucket IN (a.period, n.before) AND (e.log = 'messages') = (metric IN ('users_messages', 'messages'))
+  GROUP BY metric, a.period, part.d, part.v)
+SELECT *, value - previous AS change FROM parts"""

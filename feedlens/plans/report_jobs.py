@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import as_date, date_lit, ts_lit
-from feedlens.operators import cohorts, reports
+from feedlens.operators import cohorts, reports, sessions
 from feedlens.session import run_dir, use_utc
 from feedlens.sources import sinks
 from feedlens.sources.logs import Logs, read_outbox, table_path
@@ -173,7 +173,9 @@ def app_daily_report(
     charts: str | None = None,
 ) -> DataFrame:
     """The daily app report: the report day's day-over-day rows (returned), the top 50
-    posts as pipe-separated text, one message queued once, and the seven-day chart series."""
+    posts as pipe-separated text, one message queued once, and the seven-day chart series.
+
+    Without feed rows on the report day no message is queued, so a later run can still report it."""
     use_utc(spark)
     logs = Logs.load(spark, data_dir)
     outbox = _outbox(spark, data_dir, outbox)
@@ -191,12 +193,26 @@ def app_daily_report(
     changes = reports.day_over_day(series).cache()
     sinks.export_csv(reports.top_posts(logs.feed, report_day, 50).select("post_id", "views", "likes"), top_posts_file)
     summary = reports.app_report_summary(changes).select(F.concat_ws(" ", "audience", "events").alias("text"))
-    sinks.write_outbox(_report_message(summary, "app_report", as_of), outbox)
+    if not kpis.where(F.col("date") == date_lit(report_day)).isEmpty():
+        sinks.write_outbox(_report_message(summary, "app_report", as_of), outbox)
     app = reports.report_series("app", kpis, reports.APP_KPIS)
     app.unionByName(reports.report_series("app", retention, ["new_users", "retention_rate"])).write.mode("overwrite").parquet(charts)
     return changes.where(F.col("date") == F.lit(report_day.isoformat()).cast("date"))
 
 
+def session_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Join both logs into user sessions, store them in ``target``, one partition per start date, and
+    report per date how many there are and how long they last.
+
+    Late rows can join or lengthen old sessions, so every run replaces the whole table."""
+    logs = Logs.load(spark, data_dir)
+    target = target or run_dir(spark, "sessions")
+    found = sessions.user_sessions(logs.feed, logs.messages)
+    together = found.hint("rebalance", F.col("date"))
+    together.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(target)
+    return sessions.session_days(spark.read.schema(found.schema).parquet(target))
+
+
 def dau_change_by_dimension(spark: SparkSession, data_dir: str, day="2024-06-20") -> DataFrame:
     return reports.dau_change_by_dimension(Logs.load(spark, data_dir).feed, day)
 

@@ -207,3 +207,15 @@ SELECT s.week, coalesce(active, 0) AS active, coalesce(new_users, 0) AS new_user
        coalesce(returned, 0) AS returned, coalesce(gone, 0) AS gone
 FROM spine s LEFT JOIN counts c ON c.week = s.week LEFT JOIN lost l ON l.week = s.week
 """
+
+SESSION_REPORT_SQL = """WITH actions AS (
+  SELECT user_id, time, true AS feed FROM feed_actions UNION ALL SELECT user_id, time, false FROM message_actions),
+marked AS (SELECT *, coalesce(time - lag(time) OVER w > INTERVAL 30 MINUTES, true) AS opens FROM actions WINDOW w AS (PARTITION BY user_id ORDER BY time)),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY time) AS session FROM marked),
+sessions AS (
+  SELECT user_id, min(time) AS started, epoch_us(max(time)) - epoch_us(min(time)) AS micros, bool_or(feed) AND bool_or(NOT feed) AS both_used
+  FROM numbered GROUP BY user_id, session)
+SELECT CAST(started AS DATE) AS date, count(DISTINCT user_id) AS users, count(*) AS sessions, count(*) FILTER (both_used) AS both_services,
+  avg(micros / 6e7) AS mean_minutes, median(micros / 6e7) AS median_minutes
+FROM sessions GROUP BY 1"""
