@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import as_date, in_days, label, likes, utc_date, views
-from feedlens.sources.schemas import COUNTERS
+from feedlens.sources.schemas import COUNTERS, PROFILE_SNAPSHOT_SCHEMA
 
 PROFILE = ["os", "gender", "age"]
 DIMENSIONS = ("os", "gender", "age")
@@ -104,16 +104,28 @@ def updated_profiles(snapshot: DataFrame, feed: DataFrame, messages: DataFrame,
     """
     end = as_date(as_of) - dt.timedelta(days=1)
     start = end - dt.timedelta(days=days - 1)
+    return latest_profiles(snapshot, _dated(feed, start, end), _dated(messages, start, end))
+
+
+def latest_profiles(known: DataFrame | None, feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The latest profile per (user_id, log) among the profiles ``known`` and all given log rows."""
     keys = ["user_id", "log", *PROFILE]
-    rows = snapshot.select(*keys, "last_time")
+    rows = (feed.sparkSession.createDataFrame([], PROFILE_SNAPSHOT_SCHEMA) if known is None else known).select(*keys, "last_time")
     for log, df in (("feed", feed), ("messages", messages)):
-        new = _dated(df, start, end).where(F.col("user_id").isNotNull()).withColumn("log", F.lit(log))
+        new = df.where(F.col("user_id").isNotNull()).withColumn("log", F.lit(log))
         rows = rows.unionByName(new.select(*keys, F.col("time").alias("last_time")))
     seen = rows.groupBy(*keys).agg(F.max("last_time").alias("last_time"))
     latest = seen.groupBy("user_id", "log").agg(F.max(F.struct("last_time", *PROFILE)).alias("p"))
     return latest.select("user_id", "log", "p.*")
 
 
+def preferred_profiles(latest: DataFrame) -> DataFrame:
+    """One (os, gender, age) per user of ``latest_profiles``: that of the feed, else of the messenger."""
+    profile = F.struct(*PROFILE)
+    sides = latest.groupBy("user_id").agg(*[F.max(F.when(F.col("log") == log, profile)).alias(log) for log in ("feed", "messages")])
+    return sides.select("user_id", F.coalesce("feed", "messages").alias("p")).select("user_id", "p.*")
+
+
 def message_counters(messages: DataFrame, start, end=None) -> DataFrame:
     """Per date and user: messages and distinct counterparts, sent and received.
 
@@ -192,10 +204,14 @@ def dimension_cube(activity: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
     return agg.select("event_date", dim_name.alias("dimension"), dim_value.alias("dimension_value"), *COUNTERS)
 
 
-def daily_cube(feed: DataFrame, messages: DataFrame, start=None, end=None, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """The roll-up rows for every date in ``[start, end]`` (all dates when ``start`` is
-    None); profiles come from all history."""
-    profiles = messenger_profiles(feed, messages, start, end)
+def daily_cube(
+    feed: DataFrame, messages: DataFrame, start=None, end=None, dimensions: Sequence[str] = DIMENSIONS, profiles: DataFrame | None = None
+) -> DataFrame:
+    """The roll-up rows for every date in ``[start, end]`` (all dates when ``start`` is None).
+
+    Without ``profiles`` (one per user) they are worked out from all history of both logs."""
+    if profiles is None:
+        profiles = messenger_profiles(feed, messages, start, end)
     activity = user_daily_activity(
         feed_user_daily(feed, start, end), message_user_daily(messages, profiles, start, end)
     )

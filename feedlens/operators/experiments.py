@@ -19,6 +19,7 @@ from feedlens.functions.columns import in_days, likes, ratio, views
 from feedlens.functions.draws import hashed_uniform, poisson_from_uniform
 from feedlens.operators.distributions import histograms
 from feedlens.operators.significance import compare, welch_of_moments, welch_ttest
+from feedlens.session import shared_dir
 
 SEGMENTS = ("os", "gender", "age", "country", "source")
 
@@ -259,8 +260,11 @@ def aa_pvalues(units: DataFrame, a: int, b: int, iterations: int = 10000, sample
     """
     spark = units.sparkSession
     vals = units.where(F.col(value).isNotNull() & F.col("exp_group").isin(a, b)).select("exp_group", "user_id", value)
+    # The users are needed several times, so they are written once.
+    shared_dir(spark)
+    vals = vals.checkpoint()
     indexed = dense_index(vals, "exp_group", "user_id")
-    sizes = indexed.groupBy("exp_group").agg(F.max("_n").alias("n"))
+    sizes = vals.groupBy("exp_group").agg(F.count(F.lit(1)).alias("n"))
     both = spark.createDataFrame([(a,), (b,)], "exp_group int").join(sizes, "exp_group", "left")
     checked = both.select(
         F.col("exp_group").alias("group"),

@@ -9,14 +9,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.functions.columns import as_date
+from feedlens.functions.columns import as_date, ts_lit
 from feedlens.operators import etl, quality
 from feedlens.session import run_dir, use_utc
 from feedlens.sources import ingest, sinks
 from feedlens.sources.logs import Logs, read_dimension_table, read_feed, read_messages, read_profile_snapshot, table_path
 
 DAY = "2024-06-20"
+# Log rows can arrive up to this many dates after their time.
+LATE_DAYS = 3
 
 
 def feed_user_daily(spark: SparkSession, data_dir: str, day=DAY) -> DataFrame:
@@ -70,12 +73,31 @@ def _prepare_table(spark: SparkSession, data_dir: str, target: str | None, name:
     return target
 
 
-def load_day(spark: SparkSession, data_dir: str, as_of, target: str) -> None:
+def profiles_as_of(spark: SparkSession, logs: Logs, as_of, state: str) -> DataFrame:
+    """The latest profile per user and log, brought up to date in the folder ``state``.
+
+    The first run reads all history. Later ones read the profiles of the run before them and only
+    the log rows that may be new: those from ``LATE_DAYS`` dates before the latest row it knew.
+    """
+    known, seen_to = sinks.read_profile_state(spark, state, as_of)
+    feed, messages = logs.feed, logs.messages
+    if known is not None:
+        new = F.col("time") >= ts_lit(as_date(seen_to) - dt.timedelta(days=LATE_DAYS))
+        feed, messages = feed.where(new), messages.where(new)
+    return sinks.write_profile_state(etl.latest_profiles(known, feed, messages), state, as_of)
+
+
+def load_day(spark: SparkSession, data_dir: str, as_of, target: str, profiles: str | None = None) -> None:
     """Roll up the day before ``as_of`` and replace that day's rows in ``target``, also when the
-    logs hold no rows for it."""
+    logs hold no rows for it.
+
+    The users' profiles are kept from run to run in the folder ``profiles``, by default beside
+    ``target``, so a daily run doesn't read old log rows again."""
     logs = Logs.load(spark, data_dir)
     day = as_date(as_of) - dt.timedelta(days=1)
-    sinks.write_cube_day(etl.daily_cube(logs.feed, logs.messages, day), target, day)
+    latest = profiles_as_of(spark, logs, as_of, profiles or target.rstrip("/") + "-profiles")
+    cube = etl.daily_cube(logs.feed, logs.messages, day, profiles=etl.preferred_profiles(latest))
+    sinks.write_cube_day(cube, target, day)
 
 
 def daily_dimension_load(spark: SparkSession, data_dir: str, as_of="2024-05-29", target: str | None = None) -> DataFrame:

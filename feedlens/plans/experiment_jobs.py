@@ -90,6 +90,29 @@ def aa_test_check(spark: SparkSession, data_dir: str, a: int = 2, b: int = 3, it
     return experiments.false_positive_rate(pvalues, iterations, alpha)
 
 
+def resampling_distributions(
+    spark: SparkSession, data_dir: str, control: int = 1, treatment: int = 2, aa_groups=(2, 3), sample_size: int = 500, seed: int = 0
+) -> DataFrame:
+    """How far an experiment's result scatters: histograms of the bootstrapped CTRs and their
+    difference, of the CTR per hashed bucket, and of the p-values of A/A tests.
+
+    The p-values are left out where a group has fewer users than one sample of them.
+    """
+    week = _units(spark, data_dir, WEEK, (control, treatment)).cache()
+    replicates = experiments.bootstrap_diff(experiments.poisson_bootstrap(week, 1000, seed), control, treatment)
+    names = F.when(F.col("exp_group") == control, "bucket_control").otherwise("bucket_treatment")
+    values = replicates.unpivot([], ["control_ctr", "treatment_ctr", "diff"], "series", "value").unionByName(
+        experiments.bucket_ctr(week).select(names.alias("series"), F.col("bucket_ctr").alias("value"))
+    )
+    same_feed = _units(spark, data_dir, AA_WEEK, aa_groups).cache()
+    sizes = same_feed.where("ctr IS NOT NULL").groupBy("exp_group").count()
+    if sizes.where(F.col("count") >= sample_size).count() == len(aa_groups):
+        pvalues = experiments.aa_pvalues(same_feed, *aa_groups, sample_size=sample_size, seed=seed)
+        values = values.unionByName(pvalues.select(F.lit("aa_p_value").alias("series"), F.col("p_value").alias("value")))
+    bins = F.when(F.startswith("series", F.lit("bucket_")), 20)
+    return distributions.histograms(values, ["series"], bins=bins, count="n")
+
+
 def ab_methods_report(spark: SparkSession, data_dir: str, control: int = 1, treatment: int = 2, alpha: float = 5.0) -> DataFrame:
     return experiments.methods_report(_units(spark, data_dir, WEEK, (control, treatment)).cache(), control, treatment, alpha)
 

@@ -58,9 +58,15 @@ def checked(df: DataFrame, reason: Column) -> DataFrame:
     return df.withColumn("event_date", F.to_date("time")).withColumn("reason", reason)
 
 
-def batch_name(*paths: str) -> str:
-    """A name for the batch read from ``paths``: the same paths give the same name."""
-    return "b" + hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root on, however it was written."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
+def batch_name(spark: SparkSession, *paths: str) -> str:
+    """A name for the batch read from ``paths``: the same places give the same name."""
+    return "b" + hashlib.sha256("\n".join(full_path(spark, p) for p in paths).encode()).hexdigest()[:16]
 
 
 def ingest_log(df: DataFrame, reason: Column, target: str, log: str, batch: str) -> None:
@@ -90,7 +96,7 @@ def quarantined_rows(spark: SparkSession, target: str, log: str) -> DataFrame:
 
 def ingest_logs(spark: SparkSession, feed_path: str, messages_path: str, target: str, batch: str | None = None) -> None:
     """Add one batch of both logs to ``target``, by default named after its paths."""
-    batch = batch or batch_name(feed_path, messages_path)
+    batch = batch or batch_name(spark, feed_path, messages_path)
     ingest_log(read_raw(spark, feed_path, FEED_SCHEMA), feed_reason(), target, "feed", batch)
     ingest_log(read_raw(spark, messages_path, MESSAGE_SOURCE_SCHEMA), message_reason(), target, "messages", batch)
 

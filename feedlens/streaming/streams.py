@@ -10,6 +10,9 @@ and restart neither loses nor repeats output.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,6 +88,24 @@ def stream_daily_feed_kpis(feed: DataFrame, watermark: str = WATERMARK) -> DataF
     return per_day.select(F.to_date(F.col("d.start")).alias("date"), "dau", "views", "likes", ratio("likes", "views").alias("ctr"))
 
 
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, on disk, instead of on the heap.
+
+    A query that resumes keeps the kind of state store it was first started with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder with exactly-once file-sink semantics."""
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
