@@ -24,6 +24,8 @@ SPAN_BYTES = 100
 GRAM_BYTES = 50
 # Long texts are read in steps of this many strings, which also bounds a task's memory.
 STEP = 1 << 18
+# Surroundings and spans that a task keeps before it hands them on.
+HELD_ROWS = 40_000
 # Bits of the map of repeated anchors: 4 MB however many there are.
 ANCHOR_BITS = 1 << 25
 
@@ -72,21 +74,50 @@ def _anchor_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"anchor": np.concatenate(found).astype(np.int64)})
 
 
-def _surroundings(bitmap: np.ndarray):
+def _merged(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """(doc_id, start, end) with overlapping spans of a document joined."""
+    found: list[tuple[int, int, int]] = []
+    for doc_id, start, end in sorted(spans):
+        if found and found[-1][0] == doc_id and start <= found[-1][2]:
+            found[-1] = (doc_id, found[-1][1], max(end, found[-1][2]))
+        else:
+            found.append((doc_id, start, end))
+    return found
+
+
+def _surroundings(bitmap: np.ndarray, most: int = HELD_ROWS):
+    """The bytes around repeated anchors. Of equal surroundings that a task meets, only those with
+    the first place are handed on: all strings of the others start earlier, so these are spans
+    already, marked by null ``bytes``. A passage in every document thus leaves a task once."""
+
+    def handed_on(places: dict, spans: list[tuple[int, int, int]]) -> pd.DataFrame:
+        rows = [(g, doc_id, start, 0, piece) for (g, piece), (doc_id, start) in places.items()]
+        # Spans go wherever their document's number leads them.
+        rows += [(doc_id, doc_id, start, end, None) for doc_id, start, end in _merged(spans)]
+        return pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "end", "bytes"])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places, spans = {}, []
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 data = _bytes(text)
                 whole = data.tobytes()
                 for grams, first, last in anchors(data):
                     use = held(bitmap, grams)
                     for g, a, b in zip(grams[use].astype(np.int64).tolist(), first[use].tolist(), last[use].tolist(), strict=True):
-                        rows.append((g, doc_id, a, whole[a : b + SPAN_BYTES]))
-                if len(rows) > 20_000:
-                    yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "bytes"])
-                    rows = []
-            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "bytes"])
+                        piece = whole[a : b + SPAN_BYTES]
+                        place = (doc_id, a)
+                        known = places.setdefault((g, piece), place)
+                        if known is not place:
+                            places[g, piece] = min(known, place)
+                            later = max(known, place)
+                            spans.append((*later, later[1] + len(piece)))
+                    if len(spans) > most:
+                        spans = _merged(spans)
+                    if len(places) + len(spans) > most:
+                        yield handed_on(places, spans)
+                        places, spans = {}, []
+        yield handed_on(places, spans)
 
     return run
 
@@ -95,6 +126,10 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     # Rows come sorted by anchor and place, so the first of equal strings is the one to keep.
     open_anchor, seen = None, np.empty(0, np.uint64)
     for batch in batches:
+        known = batch["bytes"].isna()
+        if known.any():
+            yield batch.loc[known, ["doc_id", "start", "end"]]
+            batch = batch[~known]
         if not len(batch):
             continue
         anchor = batch["anchor"].to_numpy()
@@ -141,7 +176,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= SPAN_BYTES))
     counts = texts.select("text").mapInPandas(_anchor_hashes, "anchor long").groupBy("anchor").agg(F.count("*").alias("n"))
     bitmap = np.frombuffer(bitmap_of(counts.filter("n > 1"), "anchor", ANCHOR_BITS), np.uint8)
-    around = texts.mapInPandas(_surroundings(bitmap), "anchor long, doc_id long, start long, bytes binary")
+    around = texts.mapInPandas(_surroundings(bitmap), "anchor long, doc_id long, start long, end long, bytes binary")
     ordered = around.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     return ordered.mapInPandas(_repeats, "doc_id long, start long, end long")
 

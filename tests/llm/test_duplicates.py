@@ -4,8 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from feedlens.llm import repeated_spans
 from feedlens.llm.containment import benchmark_matches
 from feedlens.llm.exact_sort import exact_groups
 from feedlens.llm.order_minhash import near_groups
@@ -114,3 +117,26 @@ def test_search_without_documents_or_items(spark):
     some = spark.createDataFrame([(1, "one two three four five six")], none.schema)
     assert benchmark_matches(table(spark, [(1, "one two three four five six")]), none).count() == 0
     assert benchmark_matches(table(spark, []), some).count() == 0
+
+
+def test_common_passages_leave_a_task_once(spark):
+    rng = random.Random(9)
+    passage = words(rng, 60)
+    rows = [(i, words(rng, 15) + " " + passage + " " + words(rng, 15)) for i in range(30)] + [(30, "Is one. " * 200), (31, "Is one. " * 90)]
+    rng.shuffle(rows)
+    expected = brute_repeats(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    assert {r["doc_id"]: (*r[:4], bytes(r["kept"])) for r in without_repeats(docs).collect()} == expected
+
+    every_anchor = np.full(repeated_spans.ANCHOR_BITS // 8, 255, np.uint8)
+    for most in (40_000, 7):
+        texts = pd.DataFrame(rows, columns=["doc_id", "text"])
+        handed = pd.concat(repeated_spans._surroundings(every_anchor, most)(iter([texts]))).sort_values(["anchor", "doc_id", "start"])
+        batches = (handed.iloc[i : i + 50] for i in range(0, len(handed), 50))
+        removed = {i: set() for i, _ in rows}
+        for doc_id, start, end in pd.concat(repeated_spans._repeats(batches)).itertuples(index=False):
+            removed[doc_id].update(range(start, end))
+        assert {i: len(places) for i, places in removed.items()} == {i: row[2] for i, row in expected.items()}
+        inside = [piece for piece in handed["bytes"].dropna() if piece in passage.encode()]
+        # One document's worth of the passage, as long as the task can keep it in mind.
+        assert (len(inside) == len(set(inside)) > 0) == (most > 7)
