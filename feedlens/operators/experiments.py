@@ -12,10 +12,10 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import in_days, likes, ratio, views
+from feedlens.functions.columns import in_days, is_like, is_view, likes, ratio, views
 from feedlens.functions.draws import hashed_uniform, poisson_from_uniform
 from feedlens.operators.distributions import histograms
 from feedlens.operators.significance import compare, welch_of_moments, welch_ttest
@@ -367,3 +367,75 @@ def all_pairs(units: DataFrame) -> DataFrame:
     return compare(fanned, "ctr", "role", 0, 1, by=["control", "treatment"]).select(
         F.col("control").cast("int"), F.col("treatment").cast("int"), "test", "control_n", "treatment_n", "statistic", "dof", "p_value"
     )
+
+
+def _variance(value: Column) -> Column:
+    """Sample variance, with rounding noise taken for 0."""
+    return F.when(F.var_samp(value) < 1e-12, 0.0).otherwise(F.var_samp(value))
+
+
+def prior_adjusted_report(feed: DataFrame, dates: tuple, prior_dates: tuple, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Effect on linearized likes with and without what users already did before the experiment.
+
+    ``adjusted = y - theta * (x - mean x)``: y is the user's linearized likes in ``dates``, x those in
+    ``prior_dates`` (0 for users without rows then), and theta the slope of y on x over both groups.
+    The split owes nothing to x, so the effect keeps its mean and loses the variance that x explains.
+    A variance under 1e-12 counts as 0. Without control views in ``dates`` all but the counts are NULL.
+    """
+    during, before = in_days(*dates), in_days(*prior_dates)
+    rows = feed.where((during | before) & F.col("exp_group").isin(sorted({g for pair in pairs for g in pair})))
+    units = rows.groupBy("exp_group", "user_id").agg(
+        F.bool_or(during).alias("in_experiment"),
+        F.count_if(during & is_like()).alias("likes"),
+        F.count_if(during & is_view()).alias("views"),
+        F.count_if(before & is_like()).alias("prior_likes"),
+        F.count_if(before & is_view()).alias("prior_views"),
+    ).cache()
+
+    listed = feed.sparkSession.createDataFrame(list(pairs), "control int, treatment int")
+    pooled = units.groupBy(F.col("exp_group").alias("control")).agg(
+        ratio(F.sum("likes"), F.sum("views")).alias("g"), ratio(F.sum("prior_likes"), F.sum("prior_views")).alias("prior_g")
+    )
+    sides = listed.join(pooled, "control", "left").withColumn("exp_group", F.explode(F.array("control", "treatment")))
+    values = units.where("in_experiment").join(F.broadcast(sides), "exp_group").select(
+        "control",
+        "treatment",
+        (F.col("exp_group") == F.col("control")).alias("is_control"),
+        (F.col("likes") - F.col("g") * F.col("views")).alias("y"),
+        F.coalesce(F.col("prior_likes") - F.col("prior_g") * F.col("prior_views"), F.lit(0.0)).alias("x"),
+    )
+
+    pair = ["control", "treatment"]
+    spread = _variance(F.col("x"))
+    slope = F.when(F.count("y") > 0, F.when(spread == 0, 0.0).otherwise(F.try_divide(F.covar_samp("x", "y"), spread)))
+    slopes = values.groupBy(*pair).agg(slope.alias("theta"), F.avg("x").alias("x_mean"))
+    adjusted = F.col("y") - F.col("theta") * (F.col("x") - F.col("x_mean"))
+    both = values.join(F.broadcast(slopes), pair).select(
+        *pair, "theta", "is_control", F.explode(F.create_map(F.lit("plain"), "y", F.lit("adjusted"), adjusted)).alias("test", "value")
+    )
+    control, treatment = F.when(F.col("is_control"), F.col("value")), F.when(~F.col("is_control"), F.col("value"))
+    moments = both.groupBy(*pair, "theta", "test").agg(
+        F.count_if("is_control").alias("control_n"),
+        F.count_if(~F.col("is_control")).alias("treatment_n"),
+        F.avg(control).alias("control_mean"),
+        F.avg(treatment).alias("treatment_mean"),
+        _variance(control).alias("_vc"),
+        _variance(treatment).alias("_vt"),
+        _variance(F.col("value")).alias("variance"),
+    )
+
+    def of(test: str, value: Column) -> Column:
+        return F.max(F.when(F.col("test") == test, value))
+
+    effect = F.col("treatment_mean") - F.col("control_mean")
+    report = welch_of_moments(moments, [*pair, "theta", "test", "variance"]).groupBy(*pair).agg(
+        F.max("control_n").alias("control_n"),
+        F.max("treatment_n").alias("treatment_n"),
+        F.max("theta").alias("theta"),
+        of("plain", effect).alias("effect"),
+        of("adjusted", effect).alias("adjusted_effect"),
+        of("plain", F.col("p_value")).alias("p_value"),
+        of("adjusted", F.col("p_value")).alias("adjusted_p_value"),
+        ratio(of("adjusted", F.col("variance")), of("plain", F.col("variance"))).alias("variance_ratio"),
+    )
+    return listed.join(report, pair, "left").fillna(0, ["control_n", "treatment_n"])

@@ -10,6 +10,7 @@ from feedlens.sources.logs import Logs
 
 WEEK = ("2024-06-10", "2024-06-16")
 AA_WEEK = ("2024-06-03", "2024-06-09")
+PRIOR_WEEKS = ("2024-05-27", "2024-06-09")
 GROUPS = (0, 1, 2, 3)
 
 
@@ -122,6 +123,11 @@ def ab_linearized_report(spark: SparkSession, data_dir: str, pairs=((0, 3), (1,
     return experiments.linearized_report(_units(spark, data_dir, WEEK, groups).cache(), pairs)
 
 
+def ab_prior_adjusted_report(spark: SparkSession, data_dir: str, pairs=((0, 3), (1, 2)), dates=WEEK, prior_dates=PRIOR_WEEKS) -> DataFrame:
+    """Both experiments with the users' habits of the two weeks before taken out, which shows smaller effects."""
+    return experiments.prior_adjusted_report(Logs.load(spark, data_dir).feed, dates, prior_dates, pairs)
+
+
 def ab_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.all_pairs(_units(spark, data_dir, WEEK, None))
 

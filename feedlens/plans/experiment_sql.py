@@ -88,3 +88,18 @@ c AS (SELECT dimension, dimension_value, count(*) FILTER (WHERE exp_group = 1) A
              sum(likes) FILTER (WHERE exp_group = 2) / nullif(sum(views) FILTER (WHERE exp_group = 2), 0) AS treatment_ctr FROM s GROUP BY 1, 2)
 SELECT *, 100 * (treatment_ctr / nullif(control_ctr, 0) - 1) AS lift_pct FROM c
 """
+
+# All columns but the p-values.
+PRIOR_ADJUSTED_SQL = f"""
+WITH u AS ({units("0, 1, 2, 3")}), b AS ({units("0, 1, 2, 3").replace(WEEK, "BETWEEN DATE '2024-05-27' AND DATE '2024-06-09'")}),
+p(control, treatment) AS (VALUES (0, 3), (1, 2)),
+g AS (SELECT exp_group AS control, sum(likes) / nullif(sum(views), 0) AS g FROM u GROUP BY 1),
+h AS (SELECT exp_group AS control, sum(likes) / nullif(sum(views), 0) AS h FROM b GROUP BY 1),
+v AS (SELECT control, treatment, u.exp_group = control AS c, u.likes - g * u.views AS y, coalesce(b.likes - h * b.views, 0) AS x
+      FROM p JOIN u ON u.exp_group IN (control, treatment) LEFT JOIN g USING (control) LEFT JOIN h USING (control) LEFT JOIN b USING (exp_group, user_id)),
+t AS (SELECT control, treatment, avg(x) AS m, CASE WHEN var_samp(x) < 1e-12 THEN 0 ELSE covar_samp(x, y) / var_samp(x) END AS theta FROM v GROUP BY 1, 2),
+a AS (SELECT *, y - theta * (x - m) AS z FROM v JOIN t USING (control, treatment))
+SELECT control, treatment, count(*) FILTER (WHERE c) AS control_n, count(*) FILTER (WHERE NOT c) AS treatment_n, any_value(theta) AS theta,
+       avg(y) FILTER (WHERE NOT c) - avg(y) FILTER (WHERE c) AS effect, avg(z) FILTER (WHERE NOT c) - avg(z) FILTER (WHERE c) AS adjusted_effect,
+       var_samp(z) / var_samp(y) AS variance_ratio FROM a GROUP BY 1, 2
+"""
