@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import distributions, experiments, significance
+from feedlens.operators import circles, distributions, experiments, significance
+from feedlens.session import run_dir
 from feedlens.sources.logs import Logs
 
 WEEK = ("2024-06-10", "2024-06-16")
@@ -158,3 +159,11 @@ def experiment_distributions(spark: SparkSession, data_dir: str, bins: int = 50,
     )
     fixed = F.when(F.col("chart") != "aa_ctr", bins)
     return distributions.histograms(values, ["chart", "scale"], "value", ["exp_group"], fixed).drop("scale")
+
+
+def messenger_experiment_split(spark: SparkSession, data_dir: str, groups: int = 5, target: str | None = None) -> DataFrame:
+    """Experiment groups for the messenger that keep people who write each other together, stored in ``target``."""
+    target = target or run_dir(spark, "messenger_split")
+    split = circles.split_circles(circles.circles(Logs.load(spark, data_dir).messages), groups)
+    split.write.mode("overwrite").parquet(target)
+    return spark.read.schema(split.schema).parquet(target)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import as_date, date_lit, ts_lit
-from feedlens.operators import cohorts, reports, sessions
+from feedlens.operators import churn, cohorts, recommend, reports, sessions
 from feedlens.session import run_dir, use_utc
 from feedlens.sources import sinks
 from feedlens.sources.logs import Logs, read_outbox, table_path
@@ -213,6 +213,30 @@ def session_report(spark: SparkSession, data_dir: str, target: str | None = None
     return sessions.session_days(spark.read.schema(found.schema).parquet(target))
 
 
+def related_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The list shown under each post: the posts that the same users like."""
+    return recommend.related_posts(Logs.load(spark, data_dir).feed, k)
+
+
+def _store_day(rows: DataFrame, target: str, as_of) -> DataFrame:
+    """Store the rows of one run date in place of those of an earlier run, and read them back."""
+    path = f"{target}/as_of={as_date(as_of).isoformat()}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def feed_recommendations(spark: SparkSession, data_dir: str, as_of=AS_OF, k: int = 20, target: str | None = None) -> DataFrame:
+    """Nightly job: the best unseen posts of each active user, stored by run date in ``target``."""
+    found = recommend.recommendations(Logs.load(spark, data_dir).feed, as_of, k)
+    return _store_day(found, target or run_dir(spark, "recommendations"), as_of)
+
+
+def churn_scores(spark: SparkSession, data_dir: str, as_of="2024-06-17", target: str | None = None) -> DataFrame:
+    """Weekly job: each recently active user's chance of staying away next week, stored by run date in ``target``."""
+    logs = Logs.load(spark, data_dir)
+    return _store_day(churn.churn_scores(logs.feed, logs.messages, as_of), target or run_dir(spark, "churn_scores"), as_of)
+
+
 def dau_change_by_dimension(spark: SparkSession, data_dir: str, day="2024-06-20") -> DataFrame:
     return reports.dau_change_by_dimension(Logs.load(spark, data_dir).feed, day)
 

@@ -219,3 +219,13 @@ sessions AS (
 SELECT CAST(started AS DATE) AS date, count(DISTINCT user_id) AS users, count(*) AS sessions, count(*) FILTER (both_used) AS both_services,
   avg(micros / 6e7) AS mean_minutes, median(micros / 6e7) AS median_minutes
 FROM sessions GROUP BY 1"""
+
+RELATED_POSTS_SQL = """
+WITH l AS (SELECT DISTINCT user_id, post_id FROM feed_actions WHERE action = 'like'),
+n AS (SELECT post_id, count(*) AS likers FROM l GROUP BY 1),
+p AS (SELECT a.post_id, b.post_id AS related_post_id, count(*) AS shared FROM l a JOIN l b ON a.user_id = b.user_id AND a.post_id <> b.post_id
+      GROUP BY 1, 2 HAVING count(*) >= 2),
+s AS (SELECT p.*, shared / (a.likers + b.likers - shared) AS similarity FROM p JOIN n a USING (post_id) JOIN n b ON b.post_id = related_post_id)
+SELECT post_id, row_number() OVER (PARTITION BY post_id ORDER BY similarity DESC, related_post_id) AS rank, related_post_id, shared, similarity
+FROM s QUALIFY rank <= 10
+"""

@@ -58,6 +58,7 @@ CASES = {
     "experiment_distributions": (experiment_jobs.experiment_distributions, experiment_sql.EXPERIMENT_DISTRIBUTIONS_SQL),
     "treatment_effect_by_segment": (experiment_jobs.treatment_effect_by_segment, experiment_sql.SEGMENT_RATES_SQL),
     "ab_prior_adjusted_report": (experiment_jobs.ab_prior_adjusted_report, experiment_sql.PRIOR_ADJUSTED_SQL),
+    "related_posts": (report_jobs.related_posts, report_sql.RELATED_POSTS_SQL),
     "session_report": (report_jobs.session_report, report_sql.SESSION_REPORT_SQL),
     "alert_breakdown": (alert_jobs.alert_breakdown, alert_sql.ALERT_BREAKDOWN_SQL),
     "experiment_daily_ctr": (experiment_jobs.experiment_daily_ctr, experiment_sql.EXPERIMENT_DAILY_CTR_SQL),
