@@ -155,7 +155,9 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     used = common.select("lang", "term", F.col("n").alias("lang_n"), F.explode("found").alias("f")).select("lang", "term", "lang_n", "f.source", "f.n")
     sizes = common.groupBy("lang").agg(F.count("*").alias("v"), F.sum("n").alias("lang_total"))
     per_source = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    totals = groups.join(per_source, ["lang", "source"], "left").join(sizes, "lang").fillna(0, ["total"])
+    # One row per source. Only such small tables are broadcast: Spark takes the exploded terms for no
+    # larger than their compressed file, and would gather them all in the driver.
+    totals = F.broadcast(stored(groups.join(per_source, ["lang", "source"], "left").join(sizes, "lang").fillna(0, ["total"]), "totals"))
 
     terms = used.join(totals, ["lang", "source"]).select(
         "lang", "source", F.col("term").alias("item"), (_share("n", "total", "v") - _share("lang_n", "lang_total", "v")).alias("value")
@@ -166,10 +168,10 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     names = groups.groupBy("lang").agg(F.sort_array(F.collect_list("source")).alias("sources"))
     spark = docs.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    blocks = common.join(names, "lang").repartitionByRange(tasks, "lang", "n", "term").sortWithinPartitions("lang", "n")
+    blocks = common.join(F.broadcast(names), "lang").repartitionByRange(tasks, "lang", "n", "term").sortWithinPartitions("lang", "n")
     blocks = blocks.select("lang", "sources", F.col("found.source").alias("names"), F.col("found.n").alias("counts"))
     joint = blocks.mapInPandas(_joint, "lang string, source string, other string, level long, other_level long, terms long")
-    other = totals.select("lang", F.col("source").alias("other"), F.col("total").alias("other_total"))
+    other = F.broadcast(totals.select("lang", F.col("source").alias("other"), F.col("total").alias("other_total")))
     apart = F.abs(_share("level", "total", "v") - _share("other_level", "other_total", "v"))
     priced = joint.join(totals, ["lang", "source"]).join(other, ["lang", "other"]).groupBy("lang", "source", "other").agg(F.sum(apart * F.col("terms")).alias("value"))
     both_ways = priced.select("lang", F.explode(F.array(F.struct("source", F.col("other").alias("item")), F.struct(F.col("other").alias("source"), F.col("source").alias("item")))).alias("p"), "value")

@@ -132,3 +132,17 @@ def test_jobs_on_whole_tables(spark, sf001):
     rows = [(r.text, r.lang, r.source) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     assert {tuple(r) for r in jobs.source_divergence(spark, sf001).collect()} == plain_divergence(rows, 30)
     assert bitmask_codes.PARTS * 2 == len(codes.first().code)
+
+
+def _broadcast_sides(plan):
+    for i in range(plan.children().length()):
+        yield from _broadcast_sides(plan.children().apply(i))
+    if plan.nodeName() == "BroadcastHashJoin":
+        yield (plan.left() if plan.buildSide().toString() == "BuildLeft" else plan.right()).toString()
+
+
+def test_divergence_never_broadcasts_terms(spark):
+    rows = [(f"word{i % 50} other{i % 7}", "en", f"s{i % 3}") for i in range(200)]
+    found = source_divergence(spark.createDataFrame(rows, "text string, lang string, source string"), least_docs=2)
+    sides = list(_broadcast_sides(found._jdf.queryExecution().sparkPlan()))
+    assert sides and not [s for s in sides if "explode(found" in s]
