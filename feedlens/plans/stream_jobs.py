@@ -36,7 +36,7 @@ def stream_bucket_metrics(spark: SparkSession, data_dir: str, target: str | None
 def stream_daily_feed_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Daily feed KPIs from the feed log read as a stream; returns the emitted days.
 
-    Every user of an open day has a row of state, so the state is kept on disk."""
+    The users of open days are kept in state, so the state is kept on disk."""
     use_utc(spark)
     target = target or run_dir(spark, "stream_daily")
     kpis = streams.stream_daily_feed_kpis(streams.feed_stream(spark, table_pattern(data_dir, "feed_actions")))

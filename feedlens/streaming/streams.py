@@ -1,8 +1,8 @@
 """Streaming jobs over the event logs read as file streams.
 
-Distinct users per window are exact without holding a set per window in state: a first
-windowed aggregation keys state by (window, user), and a chained second aggregation
-counts those rows per window. Both run in append mode behind one event-time watermark,
+Distinct users per window are exact without one large set per window in state: a first
+windowed aggregation deals the users of a window into slices and keeps one set per slice,
+and a chained second aggregation adds up their sizes per window. Both run in append mode behind one event-time watermark,
 so each window is emitted once, after it closes. Sinks are file sinks or idempotent
 ``foreachBatch`` writers, and every query keeps its progress in a checkpoint, so a stop
 and restart neither loses nor repeats output.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,13 @@ from feedlens.sources import sinks
 from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SOURCE_SCHEMA
 
 WATERMARK = "10 minutes"
+# Users of one window are kept in so many sets. A set is one row of state, which costs far less
+# than a row per user, and no set grows large while a window has millions of users.
+SLICES = 256
+
+
+def _slice() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(SLICES)).alias("slice")
 
 
 def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -52,16 +59,17 @@ def stream_bucket_metrics(feed: DataFrame, messages: DataFrame, watermark: str =
     ).unionByName(
         messages.withWatermark("time", watermark).select("time", "user_id", F.lit("messages").alias("kind"), F.lit(0).cast("long").alias("v"), F.lit(0).cast("long").alias("l"))
     )
-    per_user = (
-        events.groupBy(F.window("time", bucket).alias("w"), "kind", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"), F.sum("l").alias("l"))
+    per_slice = (
+        events.groupBy(F.window("time", bucket).alias("w"), "kind", _slice())
+        .agg(F.collect_set("user_id").alias("users"), F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"), F.sum("l").alias("l"))
+        .withColumn("users", F.size("users").cast("long"))
     )
     feed_row = F.col("kind") == "feed"
-    per_bucket = per_user.groupBy(F.window(F.window_time("w"), bucket).alias("b")).agg(
-        F.count_if(feed_row).alias("users_feed"),
+    per_bucket = per_slice.groupBy(F.window(F.window_time("w"), bucket).alias("b")).agg(
+        F.coalesce(F.sum(F.when(feed_row, F.col("users"))), F.lit(0)).alias("users_feed"),
         F.coalesce(F.sum(F.when(feed_row, F.col("v"))), F.lit(0)).alias("views"),
         F.coalesce(F.sum(F.when(feed_row, F.col("l"))), F.lit(0)).alias("likes"),
-        F.count_if(~feed_row).alias("users_messages"),
+        F.coalesce(F.sum(F.when(~feed_row, F.col("users"))), F.lit(0)).alias("users_messages"),
         F.coalesce(F.sum(F.when(~feed_row, F.col("n"))), F.lit(0)).alias("messages"),
     )
     return per_bucket.where((F.col("users_feed") > 0) & (F.col("users_messages") > 0)).select(
@@ -77,13 +85,14 @@ def stream_bucket_metrics(feed: DataFrame, messages: DataFrame, watermark: str =
 
 def stream_daily_feed_kpis(feed: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Daily feed KPIs, each day emitted once after it closes."""
-    per_user = (
+    per_slice = (
         feed.withWatermark("time", watermark)
-        .groupBy(F.window("time", "1 day").alias("w"), "user_id")
-        .agg(F.count_if(is_view()).alias("v"), F.count_if(is_like()).alias("l"))
+        .groupBy(F.window("time", "1 day").alias("w"), _slice())
+        .agg(F.collect_set("user_id").alias("users"), F.count_if(is_view()).alias("v"), F.count_if(is_like()).alias("l"))
+        .withColumn("users", F.size("users").cast("long"))
     )
-    per_day = per_user.groupBy(F.window(F.window_time("w"), "1 day").alias("d")).agg(
-        F.count(F.lit(1)).alias("dau"), F.sum("v").alias("views"), F.sum("l").alias("likes")
+    per_day = per_slice.groupBy(F.window(F.window_time("w"), "1 day").alias("d")).agg(
+        F.sum("users").alias("dau"), F.sum("v").alias("views"), F.sum("l").alias("likes")
     )
     return per_day.select(F.to_date(F.col("d.start")).alias("date"), "dau", "views", "likes", ratio("likes", "views").alias("ctr"))
 
