@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import as_timestamp, in_range, is_like, ts_lit
+from feedlens.session import tasks_for
 
 # Likes of one user that a task pairs with the user's other likes.
 PIECE = 1000
+# Feed rows per task that scores posts; their likes bring several times as many neighbours.
+ROWS_AT_ONCE = 500_000
 # Popular posts that can fill up a feed.
 POPULAR = 200
 
@@ -72,17 +75,26 @@ def recommendations(feed: DataFrame, as_of, k: int = 20, days: int = 7, neighbou
 
     likes = known.where(is_like()).select("user_id", F.col("post_id").alias("liked")).distinct().join(active, "user_id", "left_semi")
     related = related_posts(known, neighbours).select(F.col("post_id").alias("liked"), F.col("related_post_id").alias("post_id"), "similarity")
-    scored = likes.join(related, "liked").groupBy("user_id", "post_id").agg(F.sum("similarity").alias("score"))
-    personal = _best(scored.join(seen, ["user_id", "post_id"], "left_anti"), "user_id", k, F.desc("score"), "post_id")
+    # Every liked post brings its neighbours, by far the most rows here. They are dealt by user once,
+    # with the posts seen, which have no similarity; scores and ranks need no other shuffle.
+    found = likes.join(related, "liked").select("user_id", "post_id", "similarity").unionByName(seen.withColumn("similarity", F.lit(None).cast("double")))
+    scored = found.repartition(tasks_for(known, ROWS_AT_ONCE), "user_id").groupBy("user_id", "post_id").agg(
+        F.sum("similarity").alias("score"), F.every(F.col("similarity").isNotNull()).alias("unseen")
+    )
+    personal = _best(scored.where("unseen"), "user_id", k, F.desc("score"), "post_id")
+    own = personal.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("rank", "post_id", "score"))).alias("own"))
 
-    given = personal.groupBy("user_id").agg(F.collect_set("post_id").alias("given"))
-    short = active.join(given, "user_id", "left").where(F.coalesce(F.size("given"), F.lit(0)) < k)
     popular = recent.where(is_like()).groupBy("post_id").agg(F.count_distinct("user_id").alias("likers"))
-    top = popular.orderBy(F.desc("likers"), "post_id").limit(POPULAR).agg(F.collect_list(F.struct("likers", "post_id")).alias("top"))
-    offered = short.withColumn("all", F.lit(1)).join(F.broadcast(top.withColumn("all", F.lit(1))), "all").select("user_id", "given", F.inline("top"))
-    fresh = offered.where(~F.coalesce(F.array_contains("given", F.col("post_id")), F.lit(False))).join(seen, ["user_id", "post_id"], "left_anti")
-
-    both = personal.select("user_id", "post_id", "score", F.lit(None).cast("long").alias("likers")).unionByName(
-        fresh.select("user_id", "post_id", F.lit(0.0).alias("score"), "likers")
+    top = popular.orderBy(F.desc("likers"), "post_id").limit(POPULAR)
+    ordered = top.agg(F.array_sort(F.collect_list(F.struct((-F.col("likers")).alias("order"), "post_id"))).alias("top"))
+    known_top = seen.join(F.broadcast(top.select("post_id")), "post_id", "left_semi").groupBy("user_id").agg(F.collect_set("post_id").alias("known_top"))
+
+    users = active.join(own, "user_id", "left").join(known_top, "user_id", "left").crossJoin(F.broadcast(ordered))
+    none = F.array().cast("array<bigint>")
+    given, passed = F.coalesce(F.col("own.post_id"), none), F.coalesce("known_top", none)
+    fresh = F.array_except(F.array_except("top.post_id", given), passed)
+    filled = F.concat(
+        F.transform(F.coalesce("own", F.array().cast("array<struct<rank:int,post_id:bigint,score:double>>")), lambda p: F.struct(p.post_id.alias("post_id"), p.score.alias("score"))),
+        F.transform(F.slice(fresh, 1, k - F.size(given)), lambda p: F.struct(p.alias("post_id"), F.lit(0.0).alias("score"))),
     )
-    return _best(both, "user_id", k, F.desc("score"), F.desc("likers"), "post_id").select("user_id", "rank", "post_id", "score")
+    return users.select("user_id", F.posexplode(filled).alias("at", "p")).select("user_id", (F.col("at") + 1).alias("rank"), "p.post_id", "p.score")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from feedlens.operators import quality
+from feedlens.operators import quality, recommend
 from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 
 NOON = dt.datetime(2024, 6, 10, 12)
@@ -27,3 +27,9 @@ def test_audit_compares_few_rows_in_one_task(spark, monkeypatch):
     assert ", 200)" in _plan(found)
     failing = {(r.log, r.check_name): r.failing for r in found.collect()}
     assert {k for k, n in failing.items() if n} == {("messages", "repeated")} and failing["messages", "repeated"] == 1
+
+
+def test_recommendations_are_dealt_by_user_once(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "ROWS_AT_ONCE", 10, raising=False)
+    plan = _plan(recommend.recommendations(_feed(spark, 2000), NOON + dt.timedelta(days=1)))
+    assert ", 200)" in plan and "LeftAnti" not in plan
