@@ -1,9 +1,9 @@
 """Streaming jobs over the event logs read as file streams.
 
-Distinct users per window are exact without one large set per window in state: a first
-windowed aggregation deals the users of a window into slices and keeps one set per slice,
-and a chained second aggregation adds up their sizes per window. Both run in append mode behind one event-time watermark,
-so each window is emitted once, after it closes. Sinks are file sinks or idempotent
+Distinct users per window are exact without one large list per window in state: each task first
+packs its rows into one row per window and slice of users, a windowed aggregation gathers these
+lists, and a chained second aggregation adds up the distinct users per window. Both run in append
+mode behind one event-time watermark, so each window is emitted once, after it closes. Sinks are file sinks or idempotent
 ``foreachBatch`` writers, and every query keeps its progress in a checkpoint, so a stop
 and restart neither loses nor repeats output.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,13 +24,53 @@ from feedlens.sources import sinks
 from feedlens.sources.schemas import FEED_SCHEMA, MESSAGE_SOURCE_SCHEMA
 
 WATERMARK = "10 minutes"
-# Users of one window are kept in so many sets. A set is one row of state, which costs far less
-# than a row per user, and no set grows large while a window has millions of users.
-SLICES = 256
+# Users of one window are kept in so many lists. A list is one row of state, which costs far less
+# than a row per user, and no list grows large while a window has millions of users.
+SLICES = 64
+# Log rows that a task packs at once.
+PACKED_ROWS = 1_000_000
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        keys, sums = ["start", "slice"], ["n", "v", "l"]
+        per_user = pa.Table.from_batches(held).group_by([*keys, "user_id"], use_threads=False)
+        users = per_user.aggregate([("time", "max"), ("time", "count"), ("v", "sum"), ("l", "sum")])
+        users = users.rename_columns([*keys, "user_id", "time", *sums])
+        slices = users.group_by(keys, use_threads=False).aggregate([("time", "max"), ("user_id", "list"), *((c, "sum") for c in sums)])
+        return slices.rename_columns([*keys, "time", "users", *sums]).drop_columns("start").to_batches()
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= PACKED_ROWS:
+            yield from packed(held)
+            held, rows = [], 0
+    if rows:
+        yield from packed(held)
+
+
+def packed_users(log: DataFrame, window: str, views: Column, likes: Column) -> DataFrame:
+    """The rows of a log packed by window and slice of users: ``users``, each once, the number of
+    rows ``n``, the sums ``v`` and ``l`` and the latest ``time``.
+
+    Each task packs its own rows, so a window and slice can have several packed rows.
+    """
+    rows = log.where("time IS NOT NULL").select(
+        "time",
+        F.window("time", window).start.cast("long").alias("start"),
+        F.pmod(F.xxhash64("user_id"), F.lit(SLICES)).alias("slice"),
+        "user_id",
+        views.cast("long").alias("v"),
+        likes.cast("long").alias("l"),
+    )
+    return rows.mapInArrow(_pack, "slice long, time timestamp, users array<long>, n long, v long, l long")
 
 
-def _slice() -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(SLICES)).alias("slice")
+def _distinct_users() -> Column:
+    """How many users the packed rows of a group have; rows without a user count for none."""
+    return F.size(F.array_compact(F.array_distinct(F.flatten(F.collect_list("users"))))).cast("long")
 
 
 def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -54,15 +95,15 @@ def message_stream(spark: SparkSession, folder: str, pattern: str | None = None)
 def stream_bucket_metrics(feed: DataFrame, messages: DataFrame, watermark: str = WATERMARK, bucket: str = anomaly.BUCKET) -> DataFrame:
     """The six alert metrics per bucket present in both logs, emitted once per closed bucket."""
     # Each log has its own watermark and the slower one counts, so a log that lags loses no buckets.
-    events = feed.withWatermark("time", watermark).select(
-        "time", "user_id", F.lit("feed").alias("kind"), is_view().cast("long").alias("v"), is_like().cast("long").alias("l")
-    ).unionByName(
-        messages.withWatermark("time", watermark).select("time", "user_id", F.lit("messages").alias("kind"), F.lit(0).cast("long").alias("v"), F.lit(0).cast("long").alias("l"))
+    none = F.lit(0)
+    events = (
+        packed_users(feed, bucket, is_view(), is_like())
+        .withWatermark("time", watermark)
+        .withColumn("kind", F.lit("feed"))
+        .unionByName(packed_users(messages, bucket, none, none).withWatermark("time", watermark).withColumn("kind", F.lit("messages")))
     )
-    per_slice = (
-        events.groupBy(F.window("time", bucket).alias("w"), "kind", _slice())
-        .agg(F.collect_set("user_id").alias("users"), F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"), F.sum("l").alias("l"))
-        .withColumn("users", F.size("users").cast("long"))
+    per_slice = events.groupBy(F.window("time", bucket).alias("w"), "kind", "slice").agg(
+        _distinct_users().alias("users"), F.sum("n").alias("n"), F.sum("v").alias("v"), F.sum("l").alias("l")
     )
     feed_row = F.col("kind") == "feed"
     per_bucket = per_slice.groupBy(F.window(F.window_time("w"), bucket).alias("b")).agg(
@@ -86,10 +127,10 @@ def stream_bucket_metrics(feed: DataFrame, messages: DataFrame, watermark: str =
 def stream_daily_feed_kpis(feed: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Daily feed KPIs, each day emitted once after it closes."""
     per_slice = (
-        feed.withWatermark("time", watermark)
-        .groupBy(F.window("time", "1 day").alias("w"), _slice())
-        .agg(F.collect_set("user_id").alias("users"), F.count_if(is_view()).alias("v"), F.count_if(is_like()).alias("l"))
-        .withColumn("users", F.size("users").cast("long"))
+        packed_users(feed, "1 day", is_view(), is_like())
+        .withWatermark("time", watermark)
+        .groupBy(F.window("time", "1 day").alias("w"), "slice")
+        .agg(_distinct_users().alias("users"), F.coalesce(F.sum("v"), F.lit(0)).alias("v"), F.coalesce(F.sum("l"), F.lit(0)).alias("l"))
     )
     per_day = per_slice.groupBy(F.window(F.window_time("w"), "1 day").alias("d")).agg(
         F.sum("users").alias("dau"), F.sum("v").alias("views"), F.sum("l").alias("likes")

@@ -30,3 +30,14 @@ def test_state_has_far_fewer_rows_than_users(spark, tmp_path):
     assert 0 < max(rows) <= 2 * (streams.SLICES + 1)
     found = spark.read.parquet(f"{tmp_path}/out").select("users_feed", "views", "likes", "users_messages", "messages").collect()
     assert [tuple(r) for r in found] == [(5000, 10000, 0, 5000, 5000)]
+
+
+def test_tasks_pack_their_rows_before_the_shuffle(spark):
+    time = F.timestamp_seconds(F.lit(1_717_400_000) + F.col("id") % 60)
+    user = F.when(F.col("id") % 5000 > 0, F.col("id") % 5000)
+    log = spark.range(0, 20_000, 1, 2).select(user.alias("user_id"), time.alias("time"))
+    packed = streams.packed_users(log, "15 minutes", F.lit(True), F.lit(None)).collect()
+    assert len(packed) <= 2 * streams.SLICES
+    assert (sum(r["n"] for r in packed), sum(r["v"] for r in packed)) == (20_000, 20_000)
+    assert sorted(u for r in packed for u in r["users"] if u) == sorted([*range(1, 5000)] * 2)
+    assert max(r["time"].timestamp() for r in packed) == 1_717_400_059
