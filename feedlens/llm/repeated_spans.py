@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.bitmaps import bitmap_of, held, may_hold
-from feedlens.llm.tables import stored
+from feedlens.llm.tables import stored, use_small_batches
 from feedlens.llm.words import Powers, mixed
 
 SPAN_BYTES = 100
@@ -172,6 +172,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Matches never reach over a document's end, and shorter or null texts have none. Rows that
     share an id count as one place; rows without an id are not searched.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= SPAN_BYTES))
     counts = texts.select("text").mapInPandas(_anchor_hashes, "anchor long").groupBy("anchor").agg(F.count("*").alias("n"))

@@ -140,3 +140,15 @@ def test_common_passages_leave_a_task_once(spark):
         inside = [piece for piece in handed["bytes"].dropna() if piece in passage.encode()]
         # One document's worth of the passage, as long as the task can keep it in mind.
         assert (len(inside) == len(set(inside)) > 0) == (most > 7)
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat('made up for the test ', 800) AS text")
+    without_repeats(docs.limit(2))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [int(batch["text"].str.len().sum())]})
+
+    found = [r["n"] for r in docs.mapInPandas(sizes, "n long").collect()]
+    assert sum(found) == 2000 * 800 * 21 and max(found) < 5_000_000
