@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
+from feedlens.llm.tables import use_small_batches
+
 LEAF_CHARS = 8192
 WINDOW_CHARS = 48
 # Tokens on which a window and each side must agree. A splitter looks a few characters ahead
@@ -186,6 +188,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
     An existing column of that name is replaced. Rows are handed on a few texts at a time, so a task
     holds the tokens of one group of texts, or of one long text.
     """
+    use_small_batches(docs.sparkSession)
     rows = docs.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,8 @@ import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.tables import use_small_batches
+
 # Texts are compressed in blocks, so that the dictionary, and not what the text has said before,
 # decides the size at every place of a long text.
 BLOCK_BYTES = 512
@@ -127,6 +129,7 @@ def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", i
     Null and empty texts show no difference and get the curve's value at zero. An existing
     column of that name is replaced; nothing is shuffled.
     """
+    use_small_batches(docs.sparkSession)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
